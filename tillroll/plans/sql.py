@@ -294,3 +294,114 @@ SELECT order_date,
        CAST(CAST({_half_up('sum(CAST(total_order_value * 100 AS HUGEINT))', 'count(total_order_value) * 100', 6)}
             AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS DECIMAL(17,6)) AS avg_order_value
 FROM fct_orders GROUP BY 1"""
+
+# ---- checks ------------------------------------------------------------------------------
+
+_KNOWN = """
+known AS (SELECT customer_id FROM customer_bronze
+          UNION SELECT customer_id FROM customer_landing WHERE customer_id IS NOT NULL)"""
+
+CHECK_ORPHANED_ORDERS = "WITH " + BRONZE_ORDERS_CTE + "," + _KNOWN + """
+SELECT CAST(count(DISTINCT customer_id) AS BIGINT) AS orphaned_orders FROM bronze_orders
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM known WHERE customer_id IS NOT NULL)"""
+
+CHECK_FUTURE_ORDERS = "WITH " + BRONZE_ORDERS_CTE + f"""
+SELECT CAST(count(*) FILTER (WHERE order_date > {AS_OF}) AS BIGINT) AS future_orders FROM bronze_orders"""
+
+CHECK_NEGATIVE_ORDERS = "WITH " + BRONZE_ORDERS_CTE + """
+SELECT CAST(count(*) FILTER (WHERE order_amount < 0) AS BIGINT) AS negative_orders FROM bronze_orders"""
+
+CHECK_VALUE_BOUNDS = "WITH " + BRONZE_ORDERS_CTE + """
+SELECT 'order_amount' AS bound_name,
+       CAST(count(*) FILTER (WHERE order_amount < 0.01 OR order_amount > 100000) AS BIGINT) AS failures
+FROM bronze_orders
+UNION ALL
+SELECT 'discount_rate', CAST(count(*) FILTER (WHERE order_amount <> 0 AND (
+         (order_amount > 0 AND (discount_amount < 0 OR discount_amount > order_amount))
+      OR (order_amount < 0 AND (discount_amount > 0 OR discount_amount < order_amount)))) AS BIGINT)
+FROM bronze_orders"""
+
+CHECK_FRESHNESS = f"""
+WITH t AS (
+  SELECT 'customer_bronze' AS table_name, max(_loaded_at) AS last_update FROM customer_bronze
+  UNION ALL SELECT 'order_landing', max(_loaded_at) FROM order_landing
+  UNION ALL SELECT 'order_lines', max(_loaded_at) FROM order_lines
+  UNION ALL SELECT 'products', max(_loaded_at) FROM products)
+SELECT table_name, last_update, CAST(date_sub('hour', last_update, {RUN_TS}) AS BIGINT) AS hours_since_update
+FROM t WHERE last_update IS NULL OR date_sub('hour', last_update, {RUN_TS}) > 24"""
+
+
+def _not_null_rows(table: str, label: str, cols: tuple[str, ...]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{label}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+        f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS failures FROM {table}" for c in cols)
+
+
+def _unique_rows(table: str, label: str, cols: tuple[str, ...]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{label}' AS table_name, '{c}' AS column_name, 'unique' AS check_name, "
+        f"CAST(count(*) AS BIGINT) AS failures FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL "
+        f"GROUP BY {c} HAVING count(*) > 1)" for c in cols)
+
+
+_STATUSES = "('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED', 'COMPLETED', 'CANCELLED', 'RETURNED')"
+_COUNTRIES = "('US', 'CA', 'MX', 'BR', 'UK', 'DE', 'FR', 'JP', 'AU')"
+_CUSTOMER_NOT_NULL = ("customer_id", "first_name", "last_name", "email", "country", "_loaded_at")
+
+CHECK_NOT_NULL = _not_null_rows("customer_bronze", "customer_bronze", _CUSTOMER_NOT_NULL)
+CHECK_UNIQUE = _unique_rows("customer_bronze", "customer_bronze", ("customer_id", "email"))
+
+CHECK_ACCEPTED_VALUES = f"""
+SELECT status AS bad_value, CAST(count(*) AS BIGINT) AS rows FROM order_landing
+WHERE status IS NOT NULL AND status NOT IN {_STATUSES} GROUP BY status"""
+
+CHECK_RELATIONSHIPS = "WITH " + _KNOWN + """
+SELECT 'order_landing' AS table_name, 'customer_id' AS column_name, 'relationships' AS check_name,
+       CAST(count(*) AS BIGINT) AS failures FROM order_landing o
+WHERE o.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM known k WHERE k.customer_id = o.customer_id)"""
+
+CHECK_EXPRESSION = """
+SELECT 'order_landing' AS table_name, 'order_amount' AS column_name, 'expression_is_true' AS check_name,
+       CAST(count(*) FILTER (WHERE NOT (order_amount > 0)) AS BIGINT) AS failures FROM order_landing"""
+
+CHECK_NO_NEGATIVE_AMOUNTS = "\nUNION ALL\n".join(
+    f"SELECT 'order_landing' AS table_name, '{c}' AS column_name, 'no_negative_amounts' AS check_name, "
+    f"CAST(count(*) FILTER (WHERE {c} < 0) AS BIGINT) AS failures FROM order_landing"
+    for c in ("order_amount", "tax_amount", "shipping_cost", "discount_amount"))
+
+
+def _graded(inner: str, error_after_case: str = "10") -> str:
+    return (f"SELECT table_name, column_name, check_name, failures, CASE WHEN failures > {error_after_case} "
+            f"THEN 'error' WHEN failures > 0 THEN 'warn' ELSE 'pass' END AS status FROM ({inner})")
+
+
+BRONZE_CUSTOMER_CHECK_REPORT = "WITH " + BRONZE_CUSTOMERS_CTE + " " + _graded(
+    _not_null_rows("bronze_customers", "bronze_customers", _CUSTOMER_NOT_NULL) + "\nUNION ALL\n"
+    + _unique_rows("bronze_customers", "bronze_customers", ("customer_id", "email")) + f"""
+UNION ALL
+SELECT 'bronze_customers', 'country', 'accepted_values', CAST(count(DISTINCT country) AS BIGINT)
+FROM bronze_customers WHERE country IS NOT NULL AND country NOT IN {_COUNTRIES}""")
+
+BRONZE_ORDER_CHECK_REPORT = "WITH " + BRONZE_CUSTOMERS_CTE + "," + BRONZE_ORDERS_CTE + " " + _graded(
+    _not_null_rows("bronze_orders", "bronze_orders", ("order_id", "customer_id", "order_date", "order_amount"))
+    + "\nUNION ALL\n" + _unique_rows("bronze_orders", "bronze_orders", ("order_id",)) + f"""
+UNION ALL
+SELECT 'bronze_orders', 'status', 'accepted_values', CAST(count(DISTINCT status) AS BIGINT)
+FROM bronze_orders WHERE status IS NOT NULL AND status NOT IN {_STATUSES}
+UNION ALL
+SELECT 'bronze_orders', 'customer_id', 'relationships', CAST(count(*) AS BIGINT) FROM bronze_orders o
+WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM bronze_customers c WHERE c.customer_id = o.customer_id)
+UNION ALL
+SELECT 'bronze_orders', 'order_amount', 'expression_is_true',
+       CAST(count(*) FILTER (WHERE NOT (order_amount > 0)) AS BIGINT) FROM bronze_orders""",
+    "CASE WHEN check_name = 'expression_is_true' THEN 1000 ELSE 10 END")
+
+STORE_CHECK_FAILURES = "WITH " + BRONZE_CUSTOMERS_CTE + " " + "\nUNION ALL\n".join(
+    [f"SELECT 'not_null' AS check_name, '{c}' AS column_name, customer_id, CAST(NULL AS VARCHAR) AS bad_value "
+     f"FROM bronze_customers WHERE {c} IS NULL" for c in _CUSTOMER_NOT_NULL]
+    + [f"SELECT 'unique', '{c}', customer_id, CAST({c} AS VARCHAR) FROM bronze_customers WHERE {c} IN "
+       f"(SELECT {c} FROM bronze_customers WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+       for c in ("customer_id", "email")]
+    + [f"SELECT 'accepted_values', 'country', customer_id, country FROM bronze_customers "
+       f"WHERE country IS NOT NULL AND country NOT IN {_COUNTRIES}"])

@@ -25,6 +25,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("schema_json", T.StringType()),
     T.StructField("partition_by", T.StringType()),
+    T.StructField("location", T.StringType()),
 ])
 
 _MARK_SCHEMA = T.StructType([
@@ -67,8 +68,32 @@ class TableStore:
         commit = self._last_commit(name)
         if commit is None:
             return None
+        return self._read_commit(name, commit)
+
+    def _read_commit(self, name: str, commit) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
-        return self.spark.read.schema(schema).parquet(self._version_path(name, commit["version"]))
+        location = commit["location"] or self._version_path(name, commit["version"])
+        return self.spark.read.schema(schema).parquet(location)
+
+    def location(self, name: str) -> str | None:
+        """Folder of the current version, or None."""
+        commit = self._last_commit(name)
+        if commit is None:
+            return None
+        return commit["location"] or self._version_path(name, commit["version"])
+
+    def adopt(self, name: str, other: "TableStore", other_name: str | None = None) -> DataFrame:
+        """Make another store's current version of a table this store's next version, without copying."""
+        source = other._last_commit(other_name or name)
+        if source is None:
+            raise ValueError(f"nothing committed for {other_name or name}")
+        previous = self.current_version(name)
+        version = 1 if previous is None else previous + 1
+        record = [(version, datetime.now(timezone.utc), source["schema_json"], source["partition_by"],
+                   other.location(other_name or name))]
+        (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").json(self._commits(name)))
+        return self.read(name)
 
     def read_version(self, name: str, version: int) -> DataFrame:
         commit = self._last_commit(name)
@@ -100,7 +125,7 @@ class TableStore:
             fields = [f for f in schema.fields if f.name not in partition_by]
             fields += [schema[c] for c in partition_by]
             schema = T.StructType(fields)
-        record = [(version, datetime.now(timezone.utc), schema.json(), ",".join(partition_by))]
+        record = [(version, datetime.now(timezone.utc), schema.json(), ",".join(partition_by), path)]
         (self.spark.createDataFrame(record, _COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self._commits(name)))
         return self.read(name)
