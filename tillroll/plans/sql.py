@@ -405,3 +405,66 @@ STORE_CHECK_FAILURES = "WITH " + BRONZE_CUSTOMERS_CTE + " " + "\nUNION ALL\n".jo
        for c in ("customer_id", "email")]
     + [f"SELECT 'accepted_values', 'country', customer_id, country FROM bronze_customers "
        f"WHERE country IS NOT NULL AND country NOT IN {_COUNTRIES}"])
+
+# ---- history and incremental building blocks -------------------------------------------------
+
+HIGH_WATER_MARK_FILTER = """
+SELECT * FROM customer_landing
+WHERE (SELECT max(_updated_at) FROM customer_bronze) IS NULL
+   OR _updated_at >= (SELECT max(_updated_at) FROM customer_bronze)"""
+
+INCREMENTAL_MERGE_CUSTOMERS = f"""
+WITH b AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _updated_at DESC NULLS LAST,
+      extracted_at DESC NULLS LAST, {_desc_text('first_name', 'last_name', 'email', 'phone', 'country')}) AS rn
+    FROM customer_landing WHERE customer_id IS NOT NULL) WHERE rn = 1)
+SELECT customer_id, first_name, last_name, email, phone, country, _updated_at FROM customer_bronze t
+WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM b)
+UNION ALL
+SELECT customer_id, first_name, last_name, email, phone, country, _updated_at FROM b"""
+
+_LINE_ORDER = ("_updated_at DESC NULLS LAST, _loaded_at DESC NULLS LAST, "
+               + _desc_text('product_id', 'quantity', 'unit_price', 'line_total'))
+
+INCREMENTAL_MERGE_ORDER_ITEMS = f"""
+WITH t AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id, item_sequence
+             ORDER BY {_LINE_ORDER}) AS rn FROM order_lines
+             WHERE _loaded_at < TIMESTAMPTZ '2026-12-01 00:00:00+00') WHERE rn = 1),
+b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id, item_sequence
+             ORDER BY {_LINE_ORDER}) AS rn FROM order_lines
+             WHERE _loaded_at >= TIMESTAMPTZ '2026-12-01 00:00:00+00') WHERE rn = 1)
+SELECT * FROM b
+UNION ALL
+SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.order_id = t.order_id
+                                  AND b.item_sequence = t.item_sequence)"""
+
+_VERSIONS_TEXT = _desc_text('first_name', 'last_name', 'email', 'phone', 'country')
+
+SCD1_CUSTOMER_OVERWRITE = f"""
+WITH v AS (
+  SELECT customer_id, first_name, last_name, email, phone, country, _updated_at, 1 AS is_landing,
+         NULL::TIMESTAMPTZ AS extracted_at
+  FROM customer_bronze
+  UNION ALL
+  SELECT customer_id, first_name, last_name, email, phone, country, COALESCE(_updated_at, extracted_at), 2,
+         extracted_at
+  FROM customer_landing WHERE customer_id IS NOT NULL)
+SELECT customer_id, first_name, last_name, email, phone, country, _updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _updated_at DESC NULLS LAST,
+    is_landing DESC, extracted_at DESC NULLS LAST, {_VERSIONS_TEXT}) AS rn FROM v) WHERE rn = 1"""
+
+SCD2_CUSTOMER_SNAPSHOT = f"""
+WITH v AS (
+  SELECT customer_id, first_name, last_name, email, phone, country, _updated_at, 2 AS rank_src,
+         NULL::TIMESTAMPTZ AS extracted_at
+  FROM customer_bronze WHERE _updated_at IS NOT NULL
+  UNION ALL
+  SELECT customer_id, first_name, last_name, email, phone, country, _updated_at, 1, extracted_at
+  FROM customer_landing WHERE customer_id IS NOT NULL AND _updated_at IS NOT NULL),
+one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, _updated_at ORDER BY rank_src DESC,
+    extracted_at DESC NULLS LAST, {_VERSIONS_TEXT}) AS rn FROM v) WHERE rn = 1)
+SELECT customer_id, first_name, last_name, email, phone, country, _updated_at AS valid_from,
+       lead(_updated_at) OVER (PARTITION BY customer_id ORDER BY _updated_at) AS valid_to
+FROM one"""
