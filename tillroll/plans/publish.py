@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.checks import Rule
+from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.merge import prefer_batch
-from tillroll.plans.marts import Gold
+from tillroll.plans.marts import Gold, dim_customers_from, dim_products_from, order_fact
+from tillroll.plans.staging import stage_orders
 from tillroll.plans.quality import full_suite, graded, silver_gold_rules, suite_tables
 from tillroll.session import fresh_folder
 from tillroll.sources.store import TableStore
@@ -72,9 +75,22 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     g = Gold(spark, source_dir)
     root = fresh_folder(spark, "fct_orders")
     staging, gold = TableStore(spark, root + "/staging"), TableStore(spark, root + "/gold")
-    tables = {"fct_orders": g.fct_orders, "dim_customers": g.dim_customers}
+    # Staged customers and orders are persisted for the duration of the job: the
+    # running-figure step joins the orders with their own daily totals, and without
+    # persisting both sides would recompute the merges behind them.
+    run_ts = g.clock.run_ts
+    stg_c = g.staged.stg_customers.persist(StorageLevel.MEMORY_AND_DISK)
+    stg_o = stage_orders(g.staged.src.order_landing, stg_c, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    dim_p = broadcast_if_bounded(dim_products_from(g.staged.stg_products), g.products_bound)
+    dim_c = dim_customers_from(stg_c, run_ts)
+    fact = order_fact(stg_o, g.staged.stg_order_items, dim_c, dim_p, run_ts, g.clock.run_ts_text)
+    tables = {"fct_orders": fact, "dim_customers": dim_c}
     rules = [r for r in silver_gold_rules(g.clock.as_of) if r.table == "fct_orders"]
-    stage_and_gate(staging, gold, tables, rules, publish=("fct_orders",), raise_on_block=False)
+    try:
+        stage_and_gate(staging, gold, tables, rules, publish=("fct_orders",), raise_on_block=False)
+    finally:
+        stg_o.unpersist()
+        stg_c.unpersist()
     return staging.read("fct_orders")
 
 
