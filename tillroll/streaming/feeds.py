@@ -21,12 +21,12 @@ from tillroll.plans.bronze import (BRONZE_CUSTOMERS, BRONZE_ORDERS, CUSTOMER_COL
 from tillroll.session import fresh_folder, prepare, run_clock
 from tillroll.sources.campaign import append_campaign_lines
 from tillroll.sources.store import TableStore
-from tillroll.sources.tables import CAMPAIGN_LINES, CUSTOMER_LANDING, ORDER_LANDING, Sources
+from tillroll.sources.tables import CAMPAIGN_LINES, CUSTOMER_LANDING, ORDER_LANDING, Sources, read_source
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A source table read as a stream of its files (new files are picked up as they land)."""
-    schema = Sources(spark, source_dir).__getattr__(name).schema
+    schema = read_source(spark, source_dir, name).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -1,4 +1,4 @@
-"""Allowed values and default thresholds of the retail data contracts."""
+"""Allowed values and default thresholds of the retail data-quality rules."""
 
 from __future__ import annotations
 
