@@ -191,14 +191,15 @@ def late_data_backfill(spark: SparkSession, source_dir: str, replay_from: str =
     lo, hi = utc(replay_from), utc(replay_to + " 23:59:59")
     replay = [n for n in nights if lo <= n <= hi]
     state = with_merge_column(src.customer_bronze)
+    previous = marks.get(CUSTOMER_EXTRACT_MARK)
+    previous = previous.replace(tzinfo=timezone.utc) if previous is not None else None
     for night in nights + replay:
         batch = landing.where(F.col("extracted_at") == F.lit(night))
         state = store.publish(BRONZE_CUSTOMERS, with_merge_column(merge_customers(state, batch, night)))
         applied = batch.agg(F.max(F.coalesce("_updated_at", F.lit(night)))).collect()[0][0]
         applied = applied.replace(tzinfo=timezone.utc) if applied is not None else None
-        previous = marks.get(CUSTOMER_EXTRACT_MARK)
-        previous = previous.replace(tzinfo=timezone.utc) if previous is not None else None
         if applied is not None:
-            marks.set(CUSTOMER_EXTRACT_MARK, max(applied, previous) if previous else applied)
+            previous = max(applied, previous) if previous else applied
+            marks.set(CUSTOMER_EXTRACT_MARK, previous)
     return state.select("customer_id", "first_name", "last_name", "email", "phone", "country", "_loaded_at",
                         "_updated_at", "_operation")

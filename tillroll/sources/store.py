@@ -13,6 +13,7 @@ Checkpoints (high-water marks) use the same append-only commit records.
 from __future__ import annotations
 
 import json
+import time
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -168,8 +169,7 @@ class CheckpointStore:
         return log if log is not None else self.spark.createDataFrame([], _MARK_SCHEMA)
 
     def set(self, name: str, value: datetime | None) -> None:
-        log = self._log(name)
-        seq = 1 if log is None else (log.agg(F.max("seq")).collect()[0][0] or 0) + 1
-        record = [(seq, value, datetime.now(timezone.utc))]
+        # Records are ordered by a nanosecond stamp, so no read is needed before appending.
+        record = [(time.time_ns(), value, datetime.now(timezone.utc))]
         (self.spark.createDataFrame(record, _MARK_SCHEMA).coalesce(1)
          .write.mode("append").json(self._path(name)))
