@@ -47,3 +47,13 @@ BROADCAST_ROWS = 4_000_000
 def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a written table of narrow rows if it has few enough; a larger one is left to a shuffled join."""
     return F.broadcast(df) if df.count() <= most else df
+
+
+# Lower-cases A-Z and turns other ASCII characters, but for letters and digits, into spaces.
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
+              for b in range(256))
+
+
+def folded_words(text: str | None) -> list[bytes]:
+    """Runs of ASCII letters in lower case, digits and other characters beyond ASCII, in UTF-8."""
+    return (text or "").encode("utf-8", "replace").translate(_FOLD).split()

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_table
+from tillroll.llm.common import folded_words, read_table
 
 FIT_DOCS = 5000
 """Labelled documents of each class that a model is fitted on, at most."""
@@ -37,15 +37,6 @@ STRETCH = 4
 LEVEL = 3
 CACHED_WORDS = 400_000
 
-# Lower-cases A-Z and turns other ASCII characters, but for letters and digits, into spaces.
-_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
-              for b in range(256))
-
-
-def words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_FOLD).split()
-
-
 def _stretched(text: bytes) -> bytes:
     """Each byte followed by the next ones: STRETCH bytes for one."""
     padded = np.frombuffer(text + b" " * STRETCH, np.uint8)
@@ -90,7 +81,7 @@ class Model:
         def features(texts) -> np.ndarray:
             rows = []
             for part in _parts(texts):
-                sets = [set(words(t)) for t in part]
+                sets = [set(folded_words(t)) for t in part]
                 fresh = list(set().union(*sets).difference(known))
                 known.update(zip(fresh, self.savings(fresh, compressors).tolist()))
                 rows += [_features([known[w] for w in s]) for s in sets]
@@ -189,7 +180,7 @@ def fit(texts: list[str | None], labels: list[int]) -> Model:
         return Model(b" " * 8, b" " * 8, base)
     order = np.argsort(-y, kind="stable")
     halves = order[::2], order[1::2]
-    sets = [(set(words(texts[i])), y[i]) for i in halves[0]]
+    sets = [(set(folded_words(texts[i])), y[i]) for i in halves[0]]
     bad, good = [s for s, t in sets if t], [s for s, t in sets if not t]
     carriers = toxic_passages(bad, good)
     usual = Counter()
