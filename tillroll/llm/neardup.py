@@ -27,6 +27,11 @@ PERMUTATIONS = 65
 BAND_ROWS = 5
 BANDS = 2 * PERMUTATIONS // BAND_ROWS
 LINK_PERCENT = 80
+LISTED = 16
+"""Nodes of a bucket whose pairs are listed one by one."""
+COLUMNS = 8192
+BLOCK = 256
+"""Nodes of a larger bucket that meet as one block."""
 
 _RANDOM = np.random.default_rng(20_11)
 _LETTER = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -105,12 +110,17 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"_id": part["doc_id"].values, "_shingles": [shingles(t).view(np.int64) for t in part["text"]]})
 
 
+def _shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``_id`` and ``_shingles`` of the documents in ``ids``, a written table with the column ``_need``."""
+    sets = (documents.select("doc_id", "text").join(small_side(ids), F.col("doc_id") == F.col("_need"), "left_semi")
+            .mapInPandas(_sets, "_id long, _shingles array<long>"))
+    return written(sets.dropDuplicates(["_id"]), "neardup-sets")
+
+
 def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = written(pairs.select(F.explode(F.array("a", "b")).alias("_need")).distinct(), "neardup-ids")
-    sets = (documents.select("doc_id", "text").join(small_side(ids), F.col("doc_id") == F.col("_need"), "left_semi")
-            .mapInPandas(_sets, "_id long, _shingles array<long>"))
-    sets = written(sets.dropDuplicates(["_id"]), "neardup-sets")
+    sets = _shingle_sets(documents, ids)
     left = sets.select(F.col("_id").alias("a"), F.col("_shingles").alias("_left"))
     right = sets.select(F.col("_id").alias("b"), F.col("_shingles").alias("_right"))
     shared = F.size(F.array_intersect("_left", "_right"))
@@ -119,6 +129,31 @@ def _confirmed(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             .where(F.col("_shared") * 100 >= F.col("_all") * LINK_PERCENT).select("a", "b"))
 
 
+def block_links(group: pd.DataFrame) -> pd.DataFrame:
+    """The links between nodes of different components among ``_node``, ``_root`` and ``_shingles``.
+
+    Shared shingles are counted for all pairs at once by matrix products over
+    the shingles that more than one node has.
+    """
+    group = group.drop_duplicates("_node")
+    sizes = group["_shingles"].map(len).to_numpy()
+    _, place, counts = np.unique(np.concatenate(group["_shingles"].to_list()), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(group)), sizes), counts > 1
+    column, row = (np.cumsum(common) - 1)[place[common[place]]], row[common[place]]
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    shared = np.zeros((len(group), len(group)), np.float32)
+    for start in range(0, int(common.sum()), COLUMNS):
+        first, last = np.searchsorted(column, [start, start + COLUMNS])
+        part = np.zeros((len(group), COLUMNS), np.float32)
+        part[row[first:last], column[first:last] - start] = 1
+        shared += part @ part.T
+    roots, nodes = group["_root"].to_numpy(), group["_node"].to_numpy()
+    union = sizes[:, None] + sizes - shared
+    i, j = np.nonzero((shared * 100 >= union * LINK_PERCENT) & (roots[:, None] != roots) & (nodes[:, None] > nodes))
+    return pd.DataFrame({"a": nodes[i], "b": nodes[j]})
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` of every node that has an edge: the smallest node of its connected component.
 
@@ -144,14 +179,12 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def _apart(pairs: DataFrame, roots: DataFrame | None) -> DataFrame:
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """The pairs that links found so far don't connect."""
-    if roots is None:
-        return pairs
     for side in ("a", "b"):
         pairs = (pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"_root_{side}")), side, "left")
                  .withColumn(f"_root_{side}", F.coalesce(f"_root_{side}", side)))
-    return pairs.where("_root_a != _root_b").select("a", "b", "shared")
+    return pairs.where("_root_a != _root_b").select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -175,45 +208,46 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     spokes = written(members.select("_node", F.explode(F.array("_low", "_high")).alias("_hub")).where("_node != _hub")
                      .groupBy(F.greatest("_node", "_hub").alias("a"), F.least("_node", "_hub").alias("b"))
                      .agg(F.count("*").alias("shared")), "neardup-spokes")
-    roots = links = None
-    for step in ("nearest hub", "other hubs", "rest"):
-        if step == "nearest hub":
-            # The hub that a node shares most bands with; it connects most of a group at once.
-            best = spokes.groupBy("a").agg(F.max(F.col("shared") * F.lit(2**32) - F.pmod(F.col("b"), F.lit(2**32))).alias("_best"))
-            pairs = spokes.join(best, "a").where(
-                F.col("_best") == F.col("shared") * F.lit(2**32) - F.pmod(F.col("b"), F.lit(2**32))).select("a", "b", "shared")
-        elif step == "other hubs":
-            pairs = _apart(spokes.join(tried, ["a", "b"], "left_anti"), roots)
-        else:
-            pairs = _unconnected(members, roots)
-        tried = pairs = written(pairs, "neardup-pairs")
-        if pairs.isEmpty():
-            continue
-        found = written(_confirmed(documents, pairs), "neardup-links")
-        links = found if links is None else links.union(found)
-        roots = written(components(links), "neardup-roots")
-    if roots is not None:
-        groups = groups.join(roots, F.col("_node") == F.col("node"), "left").withColumn("_node", F.coalesce("root", "_node"))
+    # First the hub that a node shares most bands with; it connects most of a group at once. Then the other hubs.
+    rank = F.col("shared") * F.lit(2**32) - F.pmod(F.col("b"), F.lit(2**32))
+    best = spokes.groupBy("a").agg(F.max(rank).alias("_best"))
+    first = written(spokes.join(best, "a").where(F.col("_best") == rank).select("a", "b"), "neardup-pairs")
+    links = written(_confirmed(documents, first), "neardup-links")
+    others = written(_apart(spokes.join(first, ["a", "b"], "left_anti"), components(links)), "neardup-pairs")
+    links = written(links.union(_confirmed(documents, others)), "neardup-links")
+    links = written(links.union(_between_others(documents, members, components(links))), "neardup-links")
+    roots = components(links)
+    groups = groups.join(roots, F.col("_node") == F.col("node"), "left").withColumn("_node", F.coalesce("root", "_node"))
     found = sketches.drop("_bands").join(groups.select(*keys, "_node"), keys, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_node", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id"),
                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _unconnected(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Pairs of nodes that share a bucket, are no hub of it, and lie in different components so far."""
-    inner = members.where("_n > 3 or (_n = 3 and _node != _low and _node != _high)").where("_node != _low and _node != _high")
-    inner = inner.select("_bucket", "_node")
-    if roots is None:
-        inner = inner.withColumn("_root", F.col("_node"))
-    else:
-        inner = (inner.join(roots, F.col("_node") == F.col("node"), "left")
-                 .select("_bucket", "_node", F.coalesce("root", "_node").alias("_root")))
-    several = inner.groupBy("_bucket").agg(F.min("_root").alias("_r0"), F.max("_root").alias("_r1")).where("_r0 < _r1")
-    inner = written(inner.join(several.select("_bucket"), "_bucket", "left_semi"), "neardup-inner")
-    other = inner.select("_bucket", F.col("_node").alias("b"), F.col("_root").alias("_other"))
-    return (inner.join(other, "_bucket").where("_root != _other and _node > b")
-            .select(F.col("_node").alias("a"), "b").distinct().withColumn("shared", F.lit(1).cast("long")))
+def _between_others(documents: DataFrame, members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between nodes that share a bucket, are no hub of it, and lie in different components so far.
+
+    Pairs of small buckets are listed. A larger bucket is compared block by
+    block within tasks, which return links alone.
+    """
+    inner = (members.where("_node != _low and _node != _high").join(roots, F.col("_node") == F.col("node"), "left")
+             .select("_bucket", "_node", F.coalesce("root", "_node").alias("_root")))
+    several = (inner.groupBy("_bucket").agg(F.min("_root").alias("_r0"), F.max("_root").alias("_r1"), F.count("*").alias("_size"))
+               .where("_r0 < _r1").select("_bucket", "_size"))
+    inner = written(inner.join(several, "_bucket"), "neardup-inner")
+    few = inner.where(F.col("_size") <= LISTED)
+    other = few.select("_bucket", F.col("_node").alias("b"), F.col("_root").alias("_other"))
+    pairs = few.join(other, "_bucket").where("_root != _other and _node > b").select(F.col("_node").alias("a"), "b").distinct()
+    links = _confirmed(documents, written(pairs, "neardup-pairs"))
+    many = inner.where(F.col("_size") > LISTED)
+    sets = _shingle_sets(documents, written(many.select(F.col("_node").alias("_need")).distinct(), "neardup-ids"))
+    # A node meets every other one of its bucket in the group of their two blocks.
+    blocks = F.ceil(F.col("_size") / BLOCK)
+    own = F.pmod(F.xxhash64("_node"), blocks)
+    met = many.withColumn("_own", own).withColumn("_with", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return links.union(met.join(sets, F.col("_node") == F.col("_id"))
+                       .select("_bucket", F.least("_own", "_with").alias("_i"), F.greatest("_own", "_with").alias("_j"), "_node", "_root", "_shingles")
+                       .groupBy("_bucket", "_i", "_j").applyInPandas(block_links, "a long, b long").distinct())
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
