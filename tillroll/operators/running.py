@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 
 def sequence_and_running_sum(df: DataFrame, entity: str, day: str, tie: Sequence[str], amount: str,
-                             seq_col: str, total_col: str) -> DataFrame:
+                             seq_col: str, total_col: str, total_type: str | None = None) -> DataFrame:
     """Add the entity's row number by (day, *tie) and its running sum of ``amount``.
 
     ``seq_col`` numbers the entity's rows from 1 in (day, tie) order.
     ``total_col`` sums ``amount`` over the entity's rows dated on or before
     the row's day, so rows of one day share one total (a RANGE frame over
     the day). Null amounts are skipped; the total is null only when every
-    amount so far is null.
+amount so far is null. ``total_type`` is its type, if not that of a sum.
     """
     daily = df.groupBy(entity, day).agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_s"))
     by_day = Window.partitionBy(entity).orderBy(day)
@@ -44,7 +44,7 @@ def sequence_and_running_sum(df: DataFrame, entity: str, day: str, tie: Sequence
     joined = df.join(prefix, [entity, day], "inner")
     return (joined
             .withColumn(seq_col, (F.col("_n_before") + F.row_number().over(within_day)).cast("int"))
-            .withColumn(total_col, F.col("_s_through"))
+            .withColumn(total_col, F.col("_s_through").cast(total_type) if total_type else F.col("_s_through"))
             .drop("_n_before", "_s_through"))
 
 

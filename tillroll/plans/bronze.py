@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators.latest import latest_per_key
 from tillroll.operators.merge import current_versions, guard_schema, upsert_newer
 from tillroll.session import fresh_folder, prepare, run_clock
-from tillroll.sources.store import CheckpointStore, TableStore
+from tillroll.sources.store import CheckpointStore, TableStore, newest
 from tillroll.sources.tables import CUSTOMER_FIELDS, Sources
 
 BRONZE_CUSTOMERS = "bronze_customers"
 BRONZE_ORDERS = "bronze_orders"
+CUSTOMER_CHANGES = "customer_changes"
 CUSTOMER_EXTRACT_MARK = "customer_extract"
 
 CUSTOMER_COLUMNS = ("customer_id", *CUSTOMER_FIELDS, "_loaded_at", "_updated_at", "_operation")
@@ -69,6 +71,40 @@ def merge_customers(bronze: DataFrame, landing: DataFrame, run_ts: datetime,
     return merged
 
 
+def fold_customer_changes(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Add a batch to the stored changes, of which each customer's winning one and first extract are kept.
+
+    A maximum doesn't depend on order, split or repetition, so merging the
+    result into the first bronze state always gives what one merge of all
+    changes would. Rows of ``batch`` have a key and a change time.
+    """
+    rows = batch.withColumn("_first_extract", F.col("extracted_at"))
+    kept = store.read(CUSTOMER_CHANGES)
+    if kept is not None:
+        rows = kept.unionByName(rows)
+    return store.publish(CUSTOMER_CHANGES, latest_per_key(rows, ["customer_id"], list(CUSTOMER_CHANGE_ORDER),
+                                                          extra_aggs=[F.min("_first_extract").alias("_first_extract")]))
+
+
+def fold_order_changes(store: TableStore, batch: DataFrame) -> DataFrame:
+    """Add a batch of order changes to the stored state and return the orders as ``order_state`` gives them.
+
+    The winning version keeps its own load time, which decides later ties;
+    the first load time stands beside it.
+    """
+    rows = batch.select(*ORDER_COLUMNS).withColumn("_first_load", F.col("_loaded_at"))
+    current = store.read(BRONZE_ORDERS)
+    if current is not None:
+        rows = current.unionByName(rows)
+    store.publish(BRONZE_ORDERS, latest_per_key(rows, ["order_id"], list(ORDER_VERSION_ORDER),
+                                                extra_aggs=[F.min("_first_load").alias("_first_load")]))
+    return folded_orders(store)
+
+
+def folded_orders(store: TableStore) -> DataFrame:
+    return store.read(BRONZE_ORDERS).withColumn("_loaded_at", F.col("_first_load")).select(*ORDER_COLUMNS)
+
+
 def order_state(order_changes: DataFrame) -> DataFrame:
     """One row per order: its current version and its first load time."""
     return current_versions(order_changes.select(*ORDER_COLUMNS), ["order_id"],
@@ -89,7 +125,8 @@ def load_customers(store: TableStore, marks: CheckpointStore, landing: DataFrame
 
     Creates the typed table when missing, merges the extract, writes the new
     state beside the old one partitioned by load date, commits it, and only
-    then advances the extract checkpoint to the greatest source time loaded.
+    then advances the extract checkpoint to the greatest time that the source gave
+    (not the run time that stands in for a missing one).
     ``initial`` is the state to start from when the table has no version
     yet (a bronze snapshot left by earlier loads).
     """
@@ -103,10 +140,7 @@ def load_customers(store: TableStore, marks: CheckpointStore, landing: DataFrame
     guard_schema(merged, current)
     written = store.publish(BRONZE_CUSTOMERS, merged.withColumn("load_date", F.to_date("_loaded_at")),
                             partition_by=("load_date",), cluster_by=("customer_id",))
-    loaded_up_to = stamp_audit(landing, run_ts).agg(F.max("_updated_at")).collect()[0][0]
-    if loaded_up_to is not None:
-        previous = marks.get(CUSTOMER_EXTRACT_MARK)
-        marks.set(CUSTOMER_EXTRACT_MARK, max(loaded_up_to, previous) if previous else loaded_up_to)
+    marks.advance(CUSTOMER_EXTRACT_MARK, newest(landing.where(F.col("customer_id").isNotNull()), "_updated_at"))
     return written.drop("load_date")
 
 

@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_between
 from tillroll.operators.joins import broadcast_if_bounded
-from tillroll.plans.bronze import (BRONZE_CUSTOMERS, CUSTOMER_EXTRACT_MARK, load_customers, merge_customers,
-                                   with_merge_column)
+from tillroll.plans.bronze import (BRONZE_CUSTOMERS, CUSTOMER_CHANGES, CUSTOMER_COLUMNS, CUSTOMER_EXTRACT_MARK,
+                                   fold_customer_changes, load_customers, merge_customers, with_merge_column)
 from tillroll.plans.marts import dim_customers_from, dim_products_from, order_fact
 from tillroll.plans.staging import stage_customers, stage_order_items, stage_orders, stage_products
 from tillroll.plans.summary import customer_summary, segment
 from tillroll.session import fresh_folder, prepare, run_clock, utc
-from tillroll.sources.store import CheckpointStore, TableStore
+from tillroll.sources.store import CheckpointStore, TableStore, newest
 from tillroll.sources.tables import PRODUCTS, Sources
 
 STAGED_RUN_MARK = "stg_customers_run"
@@ -169,37 +169,35 @@ def incremental_fct_orders(spark: SparkSession, source_dir: str, cut: str = "202
     fresh = order_fact(stg_o2, items2, dim_customers_from(stg_c2, clock.run_ts), dim_p, clock.run_ts,
                        clock.run_ts_text)
     kept = fact1.join(affected, "customer_id", "left_anti")
-    return store.publish("fct_orders", kept.unionByName(fresh))
+    return store.publish("fct_orders", kept.unionByName(fresh).select(*fresh.columns))
 
 
 def late_data_backfill(spark: SparkSession, source_dir: str, replay_from: str = "2026-12-10",
                        replay_to: str = "2026-12-20") -> DataFrame:
     """Apply each nightly customer extract in order, then replay a past range of extracts.
 
-    Each extract is merged at its own extract time and written before the
-    checkpoint advances to the greatest change applied; the replayed range
-    changes nothing because the merge only takes strictly newer versions.
+    Each extract is folded into the stored changes before the checkpoint
+    advances to the greatest time that the source gave. A replayed range
+    changes nothing. A row without change time counts as of its extract, and a
+    new customer's load time is that of the first extract with a row of it.
     """
     prepare(spark)
     src = Sources(spark, source_dir)
     root = fresh_folder(spark, "late_data_backfill")
     store, marks = TableStore(spark, root), CheckpointStore(spark, root)
     landing = src.customer_landing
-    # Extract times are few (one per night); collected values are UTC wall times.
-    nights = [r[0].replace(tzinfo=timezone.utc)
-              for r in landing.select("extracted_at").distinct().orderBy("extracted_at").collect()]
-    lo, hi = utc(replay_from), utc(replay_to + " 23:59:59")
-    replay = [n for n in nights if lo <= n <= hi]
-    state = with_merge_column(src.customer_bronze)
-    previous = marks.get(CUSTOMER_EXTRACT_MARK)
-    previous = previous.replace(tzinfo=timezone.utc) if previous is not None else None
-    for night in nights + replay:
-        batch = landing.where(F.col("extracted_at") == F.lit(night))
-        state = store.publish(BRONZE_CUSTOMERS, with_merge_column(merge_customers(state, batch, night)))
-        applied = batch.agg(F.max(F.coalesce("_updated_at", F.lit(night)))).collect()[0][0]
-        applied = applied.replace(tzinfo=timezone.utc) if applied is not None else None
-        if applied is not None:
-            previous = max(applied, previous) if previous else applied
-            marks.set(CUSTOMER_EXTRACT_MARK, previous)
-    return state.select("customer_id", "first_name", "last_name", "email", "phone", "country", "_loaded_at",
-                        "_updated_at", "_operation")
+    # One time for each night; whole microseconds don't depend on the driver's time zone.
+    nights = sorted(r[0] for r in landing.select(F.unix_micros("extracted_at")).distinct().collect())
+    lo, hi = (int(utc(text).timestamp()) * 1_000_000 for text in (replay_from, replay_to + " 23:59:59"))
+    for night in nights + [n for n in nights if lo <= n < hi + 1_000_000]:
+        batch = landing.where((F.col("extracted_at") == F.timestamp_micros(F.lit(night))) & F.col("customer_id").isNotNull())
+        fold_customer_changes(store, batch.withColumn("_updated_at", F.coalesce("_updated_at", "extracted_at")))
+        marks.advance(CUSTOMER_EXTRACT_MARK, newest(batch, "_updated_at"))
+    changes, run_ts = store.read(CUSTOMER_CHANGES), run_clock(spark).run_ts
+    if changes is None:
+        return store.publish(BRONZE_CUSTOMERS, src.customer_bronze).select(*CUSTOMER_COLUMNS)
+    merged = merge_customers(with_merge_column(src.customer_bronze), changes.drop("_first_extract"), run_ts)
+    inserted = (F.col("_operation") == "INSERT") & F.coalesce(F.col("_merged_at") == F.lit(run_ts), F.lit(False))
+    merged = merged.join(changes.select("customer_id", "_first_extract"), "customer_id", "left").withColumn(
+        "_loaded_at", F.when(inserted, F.col("_first_extract")).otherwise(F.col("_loaded_at")))
+    return store.publish(BRONZE_CUSTOMERS, merged.select(*CUSTOMER_COLUMNS, "_merged_at")).select(*CUSTOMER_COLUMNS)

@@ -101,7 +101,7 @@ def order_fact(stg_orders: DataFrame, stg_items: DataFrame, dim_customers: DataF
         safe_ratio("discount_amount", gross, 4, 8).alias("discount_rate"),
     )
     o = sequence_and_running_sum(o, "customer_id", "order_date", ["order_id"], "gross_order_amount",
-                                 "customer_order_sequence", "customer_cumulative_spend")
+                                 "customer_order_sequence", "customer_cumulative_spend", "decimal(20,2)")
     return o.select(*FACT_COLUMNS[:-2], F.lit(run_ts).alias("processed_at"),
                     F.lit(run_ts_text).alias("run_timestamp"))
 
@@ -122,7 +122,7 @@ def completed_order_fact(stg_orders: DataFrame, dim_customers: DataFrame, run_ts
         safe_ratio("discount_amount", gross, 4, 8).alias("discount_rate"),
     )
     o = sequence_and_running_sum(o, "customer_id", "order_date", ["order_id"], "gross_amount",
-                                 "customer_order_sequence", "customer_cumulative_spend")
+                                 "customer_order_sequence", "customer_cumulative_spend", "decimal(20,2)")
     return o.select(*COMPLETED_COLUMNS[:-1], F.lit(run_ts).alias("processed_at"))
 
 

@@ -8,7 +8,7 @@ and the gold store keeps its previous versions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import logging
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,25 +23,20 @@ from tillroll.plans.quality import full_suite, graded, silver_gold_rules, suite_
 from tillroll.session import fresh_folder
 from tillroll.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 GOLD_TABLES = ("customer_orders_summary", "fct_orders", "dim_customers", "dim_products")
 
 
 class QualityGateError(RuntimeError):
-    """Raised when a blocking rule is at error level; nothing was published."""
+    """Raised when a blocking rule is at error level; nothing was published. ``report`` has the graded rules."""
 
-    def __init__(self, blocking: list[tuple]):
-        self.blocking = blocking
+    def __init__(self, blocking: list[tuple], report: DataFrame):
+        self.blocking, self.report = blocking, report
         super().__init__("gold not published; failing rules: " + "; ".join(
             f"{t}.{c} {k}: {n}" for t, c, k, n in blocking))
 
 
-@dataclass
-class GateResult:
-    report: DataFrame
-    blocking: list[tuple]
-    published: bool
-
-
 def blocking_errors(report: DataFrame, tables: tuple[str, ...] | None = None) -> list[tuple]:
     """Rules at error level that block publishing (optionally only on ``tables``)."""
     errors = report.where((F.col("status") == "error") & F.col("blocking"))
@@ -51,20 +46,21 @@ def blocking_errors(report: DataFrame, tables: tuple[str, ...] | None = None) ->
 
 
 def stage_and_gate(staging: TableStore, gold: TableStore, tables: dict[str, DataFrame], rules: list[Rule],
-                   publish: tuple[str, ...], gate_on: tuple[str, ...] | None = None,
-                   raise_on_block: bool = True) -> GateResult:
-    """Write every table to staging, grade the rules on the staged copies, publish ``publish`` if clean."""
+                   publish: tuple[str, ...], gate_on: tuple[str, ...] | None = None) -> DataFrame:
+    """Write every table to staging and grade the rules on the staged copies; returns the report.
+
+    Publishes ``publish`` if no blocking rule is at error level, else raises
+    ``QualityGateError`` and leaves the gold store as it was.
+    """
     staged = {name: staging.publish(name, df) for name, df in tables.items()}
     report = graded(staged, rules)
     report = staging.publish("_rule_report", report)
     blocking = blocking_errors(report, gate_on)
     if blocking:
-        if raise_on_block:
-            raise QualityGateError(blocking)
-        return GateResult(report, blocking, False)
+        raise QualityGateError(blocking, report)
     for name in publish:
         gold.adopt(name, staging)
-    return GateResult(report, blocking, True)
+    return report
 
 
 def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,7 +83,9 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {"fct_orders": fact, "dim_customers": dim_c}
     rules = [r for r in silver_gold_rules(g.clock.as_of) if r.table == "fct_orders"]
     try:
-        stage_and_gate(staging, gold, tables, rules, publish=("fct_orders",), raise_on_block=False)
+        stage_and_gate(staging, gold, tables, rules, publish=("fct_orders",))
+    except QualityGateError as stopped:
+        log.warning("%s", stopped)
     finally:
         stg_o.unpersist()
         stg_c.unpersist()
@@ -113,11 +111,14 @@ def merge_line_fact(store: TableStore, lines: DataFrame) -> DataFrame:
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the full suite on staged gold; publish gold only if no blocking rule errors.
 
-    Returns the graded rule report with ``gold_published``, the decision.
+    Returns the graded rule report with ``gold_published``, the decision; a
+    job that builds on gold calls ``stage_and_gate``, which raises.
     """
     g = Gold(spark, source_dir)
     root = fresh_folder(spark, "quality_gate")
     staging, gold = TableStore(spark, root + "/staging"), TableStore(spark, root + "/gold")
-    result = stage_and_gate(staging, gold, suite_tables(g), full_suite(g.clock.as_of), publish=GOLD_TABLES,
-                            raise_on_block=False)
-    return result.report.withColumn("gold_published", F.lit(result.published))
+    try:
+        report, published = stage_and_gate(staging, gold, suite_tables(g), full_suite(g.clock.as_of), GOLD_TABLES), True
+    except QualityGateError as stopped:
+        report, published = stopped.report, False
+    return report.withColumn("gold_published", F.lit(published))

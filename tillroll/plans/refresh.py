@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_bounded
-from tillroll.plans.bronze import BRONZE_CUSTOMERS, BRONZE_ORDERS, load_customers, order_state
+from tillroll.plans.bronze import (BRONZE_CUSTOMERS, BRONZE_ORDERS, CUSTOMER_EXTRACT_MARK, load_customers,
+                                   order_state)
 from tillroll.plans.marts import (dim_customers_from, dim_products_from, order_fact, order_item_fact)
-from tillroll.plans.publish import GOLD_TABLES, stage_and_gate
+from tillroll.plans.publish import GOLD_TABLES, QualityGateError, stage_and_gate
 from tillroll.plans.quality import full_suite
 from tillroll.plans.staging import stage_customers, stage_order_items, stage_orders, stage_products
 from tillroll.plans.summary import customer_summary
 from tillroll.session import RunClock, fresh_folder, prepare, run_clock
 from tillroll.sources.campaign import append_campaign_lines
-from tillroll.sources.extract import extract_increment
 from tillroll.sources.store import CheckpointStore, TableStore
 from tillroll.sources.tables import PRODUCTS, Sources
 
@@ -33,7 +33,11 @@ RUN_MARK = "nightly_run"
 
 def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunClock,
                     initial_bronze: DataFrame | None = None) -> dict[str, DataFrame]:
-    """One nightly run under ``root``; returns the tables it wrote (gold only if published)."""
+    """One nightly run under ``root``; returns the tables it wrote.
+
+    If the rules block publishing, ``QualityGateError`` is raised with the
+    tables written so far as ``written``; gold and the run mark stay as they were.
+    """
     lake = TableStore(spark, f"{root}/lake")
     staging = TableStore(spark, f"{root}/staging")
     gold = TableStore(spark, f"{root}/gold")
@@ -43,7 +47,8 @@ def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunCloc
     # Land: campaign files once each, and the customer extract since the last checkpoint.
     append_campaign_lines(spark, f"{root}/landing/campaigns", f"{root}/landing/campaign_rejects",
                           f"{root}/landing/campaign_files", src.campaign_lines)
-    landed = extract_increment(lake, marks, "customer_extract", src.customer_landing, None)
+    # The checkpoint moves when bronze is written, so that a failed merge finds the same rows again.
+    landed = lake.publish("customer_extract", landing_since(src.customer_landing, marks.get(CUSTOMER_EXTRACT_MARK), marks.get(RUN_MARK)))
 
     # Bronze: merge customers (partitioned by load date), fold order changes into order state.
     bronze_c = load_customers(lake, marks, landed, run_ts, initial=initial_bronze)
@@ -65,20 +70,28 @@ def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunCloc
         "fct_orders": order_fact(stg_o, stg_i, dim_c, dim_p, run_ts, clock.run_ts_text),
         "dim_customers": dim_c, "dim_products": dim_p,
     }
-    result = stage_and_gate(staging, gold, tables, full_suite(clock.as_of), publish=GOLD_TABLES,
-                            raise_on_block=False)
     lines = staging.publish("fct_order_items", order_item_fact(stg_i, stg_o, dim_p, run_ts))
-    if result.published:
-        gold.adopt("fct_order_items", staging)
-    marks.set(RUN_MARK, run_ts)
     written = {"bronze_customers": bronze_c, "bronze_orders": bronze_o, "stg_customers": stg_c,
                "stg_orders": stg_o, "stg_order_items": stg_i, "stg_products": stg_p,
-               "fct_order_items_staged": lines, "rule_report": result.report}
-    for name in GOLD_TABLES:
-        current = gold.read(name)
-        if current is not None:
-            written[name] = current
-    return written
+               "fct_order_items_staged": lines}
+    try:
+        written["rule_report"] = stage_and_gate(staging, gold, tables, full_suite(clock.as_of), publish=GOLD_TABLES)
+    except QualityGateError as stopped:
+        stopped.written = written | {"rule_report": stopped.report}
+        raise
+    gold.adopt("fct_order_items", staging)
+    marks.set(RUN_MARK, run_ts)
+    return written | {name: gold.read(name) for name in GOLD_TABLES}
+
+
+def landing_since(landing: DataFrame, changed: datetime | None, run: datetime | None) -> DataFrame:
+    """Customer rows changed after the extract mark, and rows without change time extracted after the last run."""
+    if changed is None:
+        return landing
+    undated = F.col("_updated_at").isNull()
+    if run is not None:
+        undated &= F.col("extracted_at") > F.lit(run)
+    return landing.where((F.col("_updated_at") > F.lit(changed)) | undated)
 
 
 def run_log(written: dict[str, DataFrame], published: bool, run_ts: datetime) -> DataFrame:
@@ -98,6 +111,8 @@ def medallion_daily_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     clock = run_clock(spark)
     root = fresh_folder(spark, "nightly")
-    written = nightly_refresh(spark, src, root, clock, initial_bronze=src.customer_bronze)
-    published = all(name in written for name in GOLD_TABLES)
+    try:
+        written, published = nightly_refresh(spark, src, root, clock, initial_bronze=src.customer_bronze), True
+    except QualityGateError as stopped:
+        written, published = stopped.written, False
     return run_log(written, published, clock.run_ts.astimezone(timezone.utc))

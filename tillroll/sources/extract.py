@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import fresh_folder, prepare, run_clock
-from tillroll.sources.store import CheckpointStore, TableStore
+from tillroll.sources.store import CheckpointStore, TableStore, newest
 from tillroll.sources.tables import Sources
 from tillroll.vocab import RETENTION_DAYS
 
@@ -34,8 +34,7 @@ def extract_increment(store: TableStore, marks: CheckpointStore, name: str, sour
     """Write the rows changed since the stored checkpoint, then advance it; returns the written rows."""
     checkpoint = marks.get(name, default_checkpoint)
     written = store.publish(name, changed_since(source, checkpoint, column))
-    newest = written.agg(F.max(column)).collect()[0][0]
-    marks.set(name, newest if newest is not None else checkpoint)
+    marks.set(name, newest(written, column) or checkpoint)
     return written
 
 

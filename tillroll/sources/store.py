@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import time
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +31,11 @@ _COMMIT_SCHEMA = T.StructType([
 
 _MARK_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
-    T.StructField("value", T.TimestampType()),
-    T.StructField("committed_at", T.TimestampType()),
+    T.StructField("micros", T.LongType()),
 ])
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
 
 class TableStore:
     """Tables named ``<root>/<name>``, each a series of committed versions."""
@@ -96,11 +97,6 @@ class TableStore:
          .write.mode("append").json(self._commits(name)))
         return self.read(name)
 
-    def read_version(self, name: str, version: int) -> DataFrame:
-        commit = self._last_commit(name)
-        schema = T.StructType.fromJson(json.loads(commit["schema_json"]))
-        return self.spark.read.schema(schema).parquet(self._version_path(name, version))
-
     def publish(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (),
                 cluster_by: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as the next version, then commit it; returns the written table.
@@ -139,8 +135,18 @@ class TableStore:
         return self.publish(name, self.spark.createDataFrame([], schema), partition_by)
 
 
+def newest(df: DataFrame, column: str) -> datetime | None:
+    """The greatest time in a column, to the microsecond and in UTC whatever the driver's time zone."""
+    micros = df.agg(F.max(F.unix_micros(column))).first()[0]
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
+
 class CheckpointStore:
-    """Named high-water marks, each advanced by appending a commit record."""
+    """Named high-water marks, each advanced by appending a commit record.
+
+    Marks are whole microseconds: JSON timestamps would lose the last digits,
+    and rows already loaded would be extracted again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -149,27 +155,25 @@ class CheckpointStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    def _log(self, name: str) -> DataFrame | None:
+    def get(self, name: str, default: datetime | None = None) -> datetime | None:
         try:
             log = self.spark.read.schema(_MARK_SCHEMA).json(self._path(name))
-            log.limit(1).collect()
-            return log
+            rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
         except AnalysisException:
-            return None
-
-    def get(self, name: str, default: datetime | None = None) -> datetime | None:
-        log = self._log(name)
-        if log is None:
             return default
-        rows = log.orderBy(F.col("seq").desc()).limit(1).collect()
-        return rows[0]["value"] if rows else default
-
-    def history(self, name: str) -> DataFrame:
-        log = self._log(name)
-        return log if log is not None else self.spark.createDataFrame([], _MARK_SCHEMA)
+        if not rows:
+            return default
+        return None if rows[0]["micros"] is None else _EPOCH + timedelta(microseconds=rows[0]["micros"])
 
     def set(self, name: str, value: datetime | None) -> None:
+        """Store a time that carries its zone."""
+        micros = None if value is None else (value - _EPOCH) // timedelta(microseconds=1)
         # Records are ordered by a nanosecond stamp, so no read is needed before appending.
-        record = [(time.time_ns(), value, datetime.now(timezone.utc))]
-        (self.spark.createDataFrame(record, _MARK_SCHEMA).coalesce(1)
+        (self.spark.createDataFrame([(time.time_ns(), micros)], _MARK_SCHEMA).coalesce(1)
          .write.mode("append").json(self._path(name)))
+
+    def advance(self, name: str, value: datetime | None) -> None:
+        """Move a mark forward; an older or missing value leaves it."""
+        previous = self.get(name)
+        if value is not None and (previous is None or value > previous):
+            self.set(name, value)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.bronze import (BRONZE_CUSTOMERS, BRONZE_ORDERS, CUSTOMER_COLUMNS, ORDER_COLUMNS,
-                                   merge_customers, order_state, with_merge_column)
+                                   fold_customer_changes, fold_order_changes, folded_orders, merge_customers,
+                                   stamp_audit, with_merge_column)
 from tillroll.session import fresh_folder, prepare, run_clock
 from tillroll.sources.campaign import append_campaign_lines
 from tillroll.sources.store import TableStore
@@ -30,7 +31,8 @@ def stream_table(spark: SparkSession, source_dir: str, name: str, max_files: int
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parquet*")
+    # A stream takes a folder or a pattern; this pattern matches the table's own name alone.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def run_stream(changes: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str,
@@ -41,12 +43,11 @@ def run_stream(changes: DataFrame, apply_batch: Callable[[DataFrame, int], None]
     return writer.start()
 
 
-def customer_cdc_batch(store: TableStore, clock: Callable[[], datetime] | None = None):
-    """Batch function: merge one batch of customer changes into bronze at the batch's processing time."""
+def customer_cdc_batch(store: TableStore, base: DataFrame, run_ts: datetime):
+    """Batch function: merge all changes so far into ``base``, the bronze state before the stream began."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_ts = clock() if clock else datetime.now(timezone.utc)
-        current = store.read(BRONZE_CUSTOMERS)
-        merged = merge_customers(current, batch, run_ts)
+        changes = fold_customer_changes(store, stamp_audit(batch, run_ts))
+        merged = merge_customers(base, changes.drop("_first_extract"), run_ts)
         store.publish(BRONZE_CUSTOMERS, with_merge_column(merged).select(*CUSTOMER_COLUMNS, "_merged_at"))
     return apply
 
@@ -54,11 +55,7 @@ def customer_cdc_batch(store: TableStore, clock: Callable[[], datetime] | None =
 def order_status_batch(store: TableStore):
     """Batch function: fold one batch of order change rows into the current order state."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        current = store.read(BRONZE_ORDERS)
-        rows = batch.select(*ORDER_COLUMNS)
-        if current is not None:
-            rows = current.select(*ORDER_COLUMNS).unionByName(rows)
-        store.publish(BRONZE_ORDERS, order_state(rows))
+        fold_order_changes(store, batch)
     return apply
 
 
@@ -75,12 +72,10 @@ def stream_customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFram
     prepare(spark)
     root = fresh_folder(spark, "customer_cdc_stream")
     store = TableStore(spark, root)
-    store.publish(BRONZE_CUSTOMERS,
-                  with_merge_column(Sources(spark, source_dir).customer_bronze).select(*CUSTOMER_COLUMNS, "_merged_at"))
-    # Batches are processed as of the run: its clock stamps rows that arrive without a change time.
-    clock = run_clock(spark)
+    base = with_merge_column(Sources(spark, source_dir).customer_bronze).select(*CUSTOMER_COLUMNS, "_merged_at")
+    store.publish(BRONZE_CUSTOMERS, base)
     q = run_stream(stream_table(spark, source_dir, CUSTOMER_LANDING),
-                   customer_cdc_batch(store, lambda: clock.run_ts), f"{root}/_stream")
+                   customer_cdc_batch(store, base, run_clock(spark).run_ts), f"{root}/_stream")
     q.awaitTermination()
     return store.read(BRONZE_CUSTOMERS).select(*CUSTOMER_COLUMNS)
 
@@ -92,7 +87,7 @@ def stream_order_status_upsert(spark: SparkSession, source_dir: str) -> DataFram
     store = TableStore(spark, root)
     q = run_stream(stream_table(spark, source_dir, ORDER_LANDING), order_status_batch(store), f"{root}/_stream")
     q.awaitTermination()
-    return store.read(BRONZE_ORDERS)
+    return folded_orders(store)
 
 
 def stream_campaign_file_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
