@@ -29,8 +29,8 @@ from tillroll.llm.common import folded_words, read_table
 FIT_DOCS = 5000
 """Labelled documents of each class that a model is fitted on, at most."""
 
-FIT_CHARS = 20_000
-"""Characters of a document that are used in fitting; scores always use the whole text."""
+FIT_CHARS = 100_000
+"""Longest text, in characters, that a model is fitted on, so that the sample fits in memory; every text is scored."""
 
 THRESHOLD = 0.7
 STRETCH = 4
@@ -68,10 +68,11 @@ class Model:
         if not distinct:
             return np.zeros(0, np.int32)
         toxic, ordinary = compressors or (_compressor(self.toxic), _compressor(self.ordinary))
-        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) + 1
-        starts = np.cumsum(sizes) - sizes
-        segments = np.stack([starts, sizes], 1) * STRETCH
-        buffer = _stretched(b" ".join(distinct) + b" ")
+        sizes = np.fromiter(map(len, distinct), np.int64, len(distinct))
+        starts = np.cumsum(sizes + STRETCH) - sizes - STRETCH
+        segments = np.stack([starts, sizes + 1], 1) * STRETCH
+        # So many spaces lie between words that no window holds letters of the next one.
+        buffer = _stretched((b" " * STRETCH).join(distinct) + b" " * STRETCH)
         return _lengths(buffer, segments, ordinary) - _lengths(buffer, segments, toxic)
 
     def scorer(self):
@@ -120,38 +121,47 @@ def _parts(texts, most: int = 2_000_000) -> Iterator[list]:
         yield part
 
 
-GRAM = 4
+GRAMS = 4, 6
 MOST_LETTERS = 40
 """Letters of a word that are looked at when toxic passages are sought; scores use whole words."""
 
 
-def _grams(word: bytes) -> list[bytes]:
+def _grams(word: bytes) -> list[tuple[int, bytes]]:
+    """The letter sequences of a word between spaces, with their places."""
     w = b" " + word[:MOST_LETTERS] + b" "
-    return [w[i:i + GRAM] for i in range(len(w) - GRAM + 1)]
+    return [(i, w[i:i + size]) for size in GRAMS for i in range(len(w) - size + 1)]
 
 
-def toxic_passages(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> Counter:
-    """The parts of toxic documents' words that ordinary documents hardly have, with their counts.
+def toxic_grams(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> set[bytes]:
+    """The letter sequences that far more words of toxic documents hold than of ordinary ones.
 
-    Labels are of whole documents; this finds the words or stems that carry
-    them: the letters covered by sequences that far more toxic documents hold, or
-    the whole word where these are nearly all of it.
+    Words are counted, not documents: ordinary text has a word of a toxic stem
+    by chance, and toxic text has several.
     """
-    seen, a, b = Counter(), Counter(), Counter()
+    a, b = Counter(), Counter()
     for counts, documents in ((a, toxic), (b, ordinary)):
         for distinct in documents:
-            counts.update({g for word in distinct for g in _grams(word)})
-    for distinct in toxic:
-        seen.update(distinct)
+            for word in distinct:
+                counts.update({g for _, g in _grams(word)})
     na, nb = len(toxic) + 1, len(ordinary) + 1
     least = max(4, 0.003 * na)
-    strong = {g for g, n in a.items() if n >= least and n / na > 12 * (b[g] + 0.5) / nb}
-    found = Counter()
+    return {g for g, n in a.items() if n >= least and n / na > 12 * (b[g] + 0.5) / nb}
+
+
+def toxic_passages(toxic: list[set[bytes]], strong: set[bytes]) -> Counter:
+    """The words or stems that make documents toxic, with their counts.
+
+    Labels are of whole documents; a passage is what the strong sequences of a
+    word cover, or the whole word where these are nearly all of it.
+    """
+    seen, found = Counter(), Counter()
+    for distinct in toxic:
+        seen.update(distinct)
     for word, n in seen.items():
-        grams = [i for i, g in enumerate(_grams(word)) if g in strong]
-        if grams:
+        places = [(i, i + len(g)) for i, g in _grams(word) if g in strong]
+        if places:
             padded = b" " + word[:MOST_LETTERS] + b" "
-            start, end = grams[0], grams[-1] + GRAM
+            start, end = min(i for i, _ in places), max(j for _, j in places)
             found[padded if end - start >= len(padded) - 3 else padded[start:end]] += n
     return found
 
@@ -164,6 +174,11 @@ def _trained(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:] or b" " * 8
 
 
+def _passage(part: bytes) -> bytes:
+    """A word or stem as it stands in a window, without the bytes that depend on what follows a stem."""
+    return _stretched(part)[:None if part.endswith(b" ") else -(STRETCH - 1) ** 2]
+
+
 def _by_count(counts: Counter, most: int) -> list[tuple[bytes, int]]:
     return sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:most]
 
@@ -182,15 +197,19 @@ def fit(texts: list[str | None], labels: list[int]) -> Model:
     halves = order[::2], order[1::2]
     sets = [(set(folded_words(texts[i])), y[i]) for i in halves[0]]
     bad, good = [s for s, t in sets if t], [s for s, t in sets if not t]
-    carriers = toxic_passages(bad, good)
+    strong = toxic_grams(bad, good)
+    carriers = toxic_passages(bad, strong)
     usual = Counter()
     for s in good:
         usual.update(s)
+    # A toxic stem that ordinary text has by chance would hide itself in both dictionaries.
+    usual = Counter({w: n for w, n in usual.items() if not any(g in strong for _, g in _grams(w))})
 
-    # Of a passage's last letters only the bytes that don't depend on what follows.
-    passages = [_stretched(w)[:len(w) * STRETCH - 9] for w, n in _by_count(carriers, 6000) for _ in range(min(n, 5))]
+    passages = [(_passage(w), n) for w, n in _by_count(carriers, 6000)]
     ordinary = [_stretched(b" " + w + b" ") for w, n in _by_count(usual, 40_000) for _ in range(min(n, 3))]
-    model = Model(_trained(passages, 16_384), _trained(ordinary, 65_536))
+    usual_text = _trained(ordinary, 65_536)
+    # Toxic text has the ordinary words too; so a saving comes from toxic passages alone.
+    model = Model(usual_text + b"".join(p for p, _ in passages[::-1]), usual_text)
     features = model.scorer()([texts[i] for i in halves[1]])
     return Model(model.toxic, model.ordinary, _logistic(features, y[halves[1]]))
 
@@ -220,7 +239,8 @@ def held_out(doc_id: Column) -> Column:
 def fit_on(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit on a sample of the labelled documents, up to FIT_DOCS of each class.
 
-    Rows without text or label, and held-out documents, are not learnt from.
+    Rows without text or label, texts longer than FIT_CHARS and held-out
+    documents are not learnt from.
     The sample is drawn by a hash, so reruns agree.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select(
@@ -230,8 +250,7 @@ def fit_on(documents: DataFrame, labels: DataFrame) -> Model:
         part = known.where(F.col("_toxic") == value).orderBy("_draw", "_id").limit(FIT_DOCS)
         chosen = part if chosen is None else chosen.union(part)
     rows = (documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-            .where(F.col("text").isNotNull())
-            .select("_draw", "_toxic", F.substring("text", 1, FIT_CHARS).alias("text")).collect())
+            .where(F.length("text") <= FIT_CHARS).select("_draw", "_toxic", "text").collect())
     rows.sort(key=lambda r: (r["_draw"], r["text"]))
     return fit([r["text"] for r in rows], [r["_toxic"] for r in rows])
 
