@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from decimal import Decimal
 
+from tillroll.functions.parsing import csv_fields
 from tillroll.operators.history import scd2
 from tillroll.sources.campaign import append_campaign_lines, parse_lines, rejected_rows
 from tillroll.sources.seed import typed_seed
@@ -67,3 +68,11 @@ def test_scd2_intervals_do_not_depend_on_arrival(spark):
     out = scd2(spark.createDataFrame(rows, "k bigint, v string, t timestamp"), ["k"], "t", [])
     got = sorted((r.v, r.valid_from.day, r.valid_to.day if r.valid_to else None) for r in out.collect())
     assert got == [("a", 1, 2), ("b", 2, 3), ("c", 3, None)]
+
+
+def test_fields_split_at_commas_outside_quotes(spark):
+    cases = {"": [""], ",": ["", ""], "a,,b,": ["a", "", "b", ""], '"a,b",c': ['"a,b"', "c"],
+             '"say ""hi, you""",c': ['"say ""hi, you"""', "c"], 'x"a,b"y,c': ['x"a,b"y', "c"],
+             'a,"open, to the end': ["a", '"open, to the end'], '"' + "x," * 200_000 + '",z': ['"' + "x," * 200_000 + '"', "z"]}
+    rows = spark.createDataFrame([(line,) for line in cases], "line string")
+    assert {r.line: r.fields for r in rows.select("line", csv_fields("line").alias("fields")).collect()} == cases

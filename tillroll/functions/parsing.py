@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Split on commas outside double quotes: a comma followed by an even number of quotes.
-CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: plain characters and quoted parts; an unclosed quote runs to the end of the line.
+# Nothing is tried twice, so the time is linear in the length of the line.
+CSV_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 INTEGER_RE = r"^[+-]?[0-9]+$"
 TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
@@ -22,7 +23,7 @@ def _c(c: Column | str) -> Column:
 
 def csv_fields(line: Column | str) -> Column:
     """The comma-separated fields of a line, honouring double-quote quoting (all fields kept)."""
-    return F.split(_c(line), CSV_SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _c(line)), F.lit(CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

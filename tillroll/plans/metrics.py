@@ -3,6 +3,9 @@
 A metric is a small spec (measure, aggregate, time column, allowed grains
 and dimensions); ``metric`` applies it as one grouped aggregate and refuses
 grains or dimensions the spec does not list. All statuses count.
+
+The jobs here build only the columns of the fact that metrics use; its product
+lists and running figures would cost most of the time and change no metric.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import period_start
-from tillroll.plans.marts import Gold
+from tillroll.plans.marts import Gold, order_values
 
 
 @dataclass(frozen=True)
@@ -70,19 +73,20 @@ def metric(fact: DataFrame, spec: MetricSpec, grain: str, dimensions: tuple[str,
 
 def metric_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total revenue by month and customer country."""
-    return metric(Gold(spark, source_dir).fct_orders, TOTAL_REVENUE, "month", ("customer_country",))
+    gold = Gold(spark, source_dir)
+    return metric(order_values(gold.staged.stg_orders, gold.dim_customers), TOTAL_REVENUE, "month", ("customer_country",))
 
 
 def metric_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct orders by week (weeks start on Monday)."""
-    return metric(Gold(spark, source_dir).fct_orders, ORDER_COUNT, "week", period_column="week_start")
+    return metric(order_values(Gold(spark, source_dir).staged.stg_orders), ORDER_COUNT, "week", period_column="week_start")
 
 
 def metric_avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average order value by day."""
-    return metric(Gold(spark, source_dir).fct_orders, AVG_ORDER_VALUE, "day", period_column="order_date")
+    return metric(order_values(Gold(spark, source_dir).staged.stg_orders), AVG_ORDER_VALUE, "day", period_column="order_date")
 
 
 def metric_order_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct orders by day, for dashboards over a very large fact."""
-    return metric(Gold(spark, source_dir).fct_orders, APPROX_ORDER_COUNT, "day", period_column="order_date")
+    return metric(order_values(Gold(spark, source_dir).staged.stg_orders), APPROX_ORDER_COUNT, "day", period_column="order_date")

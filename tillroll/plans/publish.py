@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +18,12 @@ from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.merge import prefer_batch
 from tillroll.plans.marts import Gold, dim_customers_from, dim_products_from, order_fact
 from tillroll.plans.staging import stage_orders
-from tillroll.plans.quality import full_suite, graded, silver_gold_rules, suite_tables
+from tillroll.plans.quality import GOLD_TABLES, full_suite, graded, silver_gold_rules, suite_tables
 from tillroll.session import fresh_folder
 from tillroll.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-GOLD_TABLES = ("customer_orders_summary", "fct_orders", "dim_customers", "dim_products")
-
 
 class QualityGateError(RuntimeError):
     """Raised when a blocking rule is at error level; nothing was published. ``report`` has the graded rules."""
@@ -47,13 +44,14 @@ def blocking_errors(report: DataFrame, tables: tuple[str, ...] | None = None) ->
 
 def stage_and_gate(staging: TableStore, gold: TableStore, tables: dict[str, DataFrame], rules: list[Rule],
                    publish: tuple[str, ...], gate_on: tuple[str, ...] | None = None) -> DataFrame:
-    """Write every table to staging and grade the rules on the staged copies; returns the report.
+    """Write the tables to publish to staging and grade the rules; returns the report.
 
+    The other tables are written already and graded where they are.
     Publishes ``publish`` if no blocking rule is at error level, else raises
     ``QualityGateError`` and leaves the gold store as it was.
     """
-    staged = {name: staging.publish(name, df) for name, df in tables.items()}
-    report = graded(staged, rules)
+    staged = {name: staging.publish(name, tables[name]) for name in publish}
+    report = graded(tables | staged, rules)
     report = staging.publish("_rule_report", report)
     blocking = blocking_errors(report, gate_on)
     if blocking:
@@ -71,12 +69,11 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     g = Gold(spark, source_dir)
     root = fresh_folder(spark, "fct_orders")
     staging, gold = TableStore(spark, root + "/staging"), TableStore(spark, root + "/gold")
-    # Staged customers and orders are persisted for the duration of the job: the
-    # running-figure step joins the orders with their own daily totals, and without
-    # persisting both sides would recompute the merges behind them.
+    # Staged customers and orders are written first: the running-figure step joins the
+    # orders with their own daily totals, and both sides would repeat the merges behind them.
     run_ts = g.clock.run_ts
-    stg_c = g.staged.stg_customers.persist(StorageLevel.MEMORY_AND_DISK)
-    stg_o = stage_orders(g.staged.src.order_landing, stg_c, run_ts).persist(StorageLevel.MEMORY_AND_DISK)
+    stg_c = staging.publish("stg_customers", g.staged.stg_customers)
+    stg_o = staging.publish("stg_orders", stage_orders(g.staged.src.order_landing, stg_c, run_ts))
     dim_p = broadcast_if_bounded(dim_products_from(g.staged.stg_products), g.products_bound)
     dim_c = dim_customers_from(stg_c, run_ts)
     fact = order_fact(stg_o, g.staged.stg_order_items, dim_c, dim_p, run_ts, g.clock.run_ts_text)
@@ -86,9 +83,6 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         stage_and_gate(staging, gold, tables, rules, publish=("fct_orders",))
     except QualityGateError as stopped:
         log.warning("%s", stopped)
-    finally:
-        stg_o.unpersist()
-        stg_c.unpersist()
     return staging.read("fct_orders")
 
 
@@ -118,7 +112,7 @@ def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     root = fresh_folder(spark, "quality_gate")
     staging, gold = TableStore(spark, root + "/staging"), TableStore(spark, root + "/gold")
     try:
-        report, published = stage_and_gate(staging, gold, suite_tables(g), full_suite(g.clock.as_of), GOLD_TABLES), True
+        report, published = stage_and_gate(staging, gold, suite_tables(g, staging), full_suite(g.clock.as_of), GOLD_TABLES), True
     except QualityGateError as stopped:
         report, published = stopped.report, False
     return report.withColumn("gold_published", F.lit(published))

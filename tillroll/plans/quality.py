@@ -17,7 +17,9 @@ from tillroll.functions.dates import whole_hours_between
 from tillroll.operators import checks as C
 from tillroll.operators.checks import Rule
 from tillroll.plans.bronze import order_state
-from tillroll.plans.marts import Gold
+from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.plans.marts import Gold, dim_customers_from, dim_products_from, order_fact
+from tillroll.plans.staging import stage_customers, stage_order_items, stage_orders, stage_products
 from tillroll.plans.summary import customer_summary
 from tillroll.session import fresh_folder, prepare, run_clock
 from tillroll.sources.store import TableStore
@@ -25,6 +27,8 @@ from tillroll.sources.tables import (CUSTOMER_BRONZE, ORDER_LANDING, ORDER_LINES
 from tillroll.vocab import (BRONZE_AMOUNT_ERROR_AFTER, COUNTRIES, LIVE_STATUSES, MAX_DISCOUNT_RATE,
                             MAX_ORDER_AMOUNT, MIN_DISCOUNT_RATE, MIN_ORDER_AMOUNT, SEGMENTS, STATUSES)
 
+GOLD_TABLES = ("customer_orders_summary", "fct_orders", "dim_customers", "dim_products")
+
 MONEY_COLUMNS = ("order_amount", "tax_amount", "shipping_cost", "discount_amount")
 
 
@@ -245,15 +249,18 @@ def check_no_negative_amounts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def bronze_order_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The eight bronze order rules, graded; report only."""
-    g = Gold(spark, source_dir)
-    tables = {"bronze_orders": g.staged.bronze_orders, "bronze_customers": g.staged.bronze_customers}
+    s = Gold(spark, source_dir).staged
+    store = TableStore(spark, fresh_folder(spark, "bronze_order_checks"))
+    tables = {"bronze_orders": store.publish("bronze_orders", s.bronze_orders),
+              "bronze_customers": known_customers(s.src)}
     return graded(tables, bronze_order_rules()).drop("blocking")
 
 
 def bronze_customer_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine bronze customer rules, graded; report only."""
-    g = Gold(spark, source_dir)
-    return graded({"bronze_customers": g.staged.bronze_customers}, bronze_customer_rules()).drop("blocking")
+    store = TableStore(spark, fresh_folder(spark, "bronze_customer_checks"))
+    customers = store.publish("bronze_customers", Gold(spark, source_dir).staged.bronze_customers)
+    return graded({"bronze_customers": customers}, bronze_customer_rules()).drop("blocking")
 
 
 def customer_rule_failures(bronze: DataFrame) -> dict[str, DataFrame]:
@@ -278,22 +285,33 @@ def store_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing rows of every bronze customer rule, one table per rule, returned together."""
     g = Gold(spark, source_dir)
     store = TableStore(spark, fresh_folder(spark, "check_failures"))
-    written = [store.publish(name, df) for name, df in customer_rule_failures(g.staged.bronze_customers).items()]
+    customers = store.publish("bronze_customers", g.staged.bronze_customers)
+    written = [store.publish(name, df) for name, df in customer_rule_failures(customers).items()]
     out = written[0]
     for w in written[1:]:
         out = out.unionByName(w)
     return out
 
 
-def suite_tables(g: Gold) -> dict[str, DataFrame]:
-    """The eight tables of the full suite, lazily derived from the sources."""
-    s = g.staged
+def suite_tables(g: Gold, store: TableStore) -> dict[str, DataFrame]:
+    """The eight tables of the full suite: bronze and silver as written to ``store``, gold still to be written.
+
+    Each layer is built from the written copy of the one before, so every merge runs once.
+    """
+    src, run_ts = g.staged.src, g.clock.run_ts
+    bronze_c = store.publish("bronze_customers", g.staged.bronze_customers)
+    bronze_o = store.publish("bronze_orders", g.staged.bronze_orders)
+    stg_c = store.publish("stg_customers", stage_customers(bronze_c, run_ts, keep_loaded_at=True))
+    stg_o = store.publish("stg_orders", stage_orders(bronze_o, stg_c, run_ts))
+    dim_c = dim_customers_from(stg_c, run_ts)
+    dim_p = broadcast_if_bounded(dim_products_from(stage_products(src.products, run_ts)), g.products_bound)
     return {
-        "bronze_customers": s.bronze_customers, "bronze_orders": s.bronze_orders,
-        "stg_customers": s.stg_customers, "stg_orders": s.stg_orders,
-        "customer_orders_summary": customer_summary(s.stg_customers_with_load, s.stg_orders, g.clock.as_of,
-                                                    g.clock.run_ts),
-        "fct_orders": g.fct_orders, "dim_customers": g.dim_customers, "dim_products": g.dim_products,
+        "bronze_customers": bronze_c, "bronze_orders": bronze_o,
+        "stg_customers": stg_c.drop("_loaded_at"), "stg_orders": stg_o,
+        "customer_orders_summary": customer_summary(stg_c, stg_o, g.clock.as_of, run_ts),
+        "fct_orders": order_fact(stg_o, stage_order_items(src.order_lines, run_ts), dim_c, dim_p, run_ts,
+                                 g.clock.run_ts_text),
+        "dim_customers": dim_c, "dim_products": dim_p,
     }
 
 
@@ -305,5 +323,6 @@ def contract_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     g = Gold(spark, source_dir)
     store = TableStore(spark, fresh_folder(spark, "contract_suite"))
-    tables = {name: store.publish(name, df) for name, df in suite_tables(g).items()}
+    tables = suite_tables(g, store)
+    tables |= {name: store.publish(name, tables[name]) for name in GOLD_TABLES}
     return graded(tables, full_suite(g.clock.as_of))

@@ -78,10 +78,11 @@ def parse_lines(lines: DataFrame, fields: Sequence[Field] = CAMPAIGN_FIELDS) ->
     ``lines`` has ``source_file, file_modified_at, line_no, line``.
     """
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    parts = data.withColumn("_f", csv_fields("line"))
+    # A generated column is computed once a line; a projected one would be repeated in every expression on a field.
+    parts = data.select("*", F.explode(F.array(csv_fields("line"))).alias("_f"))
     cols, oks = [], []
     for i, f in enumerate(fields):
-        text = unquote(F.col("_f")[i])
+        text = unquote(F.get("_f", F.lit(i)))
         value, ok = _parse(text, f)
         cols.append(value.alias(f.name))
         oks.append(ok)
