@@ -249,8 +249,12 @@ def pattern_labels(documents: DataFrame) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"text": batch["text"], "spans": [_joined(pattern_spans(t)) for t in batch["text"]]})
 
-    rows = (documents.select(F.substring("text", 1, LABELLED_CHARS).alias("text")).where(F.col("text").rlike("[0-9@]"))
-            .withColumn("_draw", F.xxhash64("text")).orderBy("_draw").limit(LABELLED_TEXTS))
+    texts = (documents.select(F.substring("text", 1, LABELLED_CHARS).alias("text")).where(F.col("text").rlike("[0-9@]"))
+             .withColumn("_draw", F.xxhash64("text")))
+    # Sorting all texts would send LABELLED_TEXTS of every partition to one task; below this hash lie about twice as many in all.
+    n = texts.count()
+    highest = -2**63 + (2**64 - 1) * min(n, 2 * LABELLED_TEXTS) // max(n, 1)
+    rows = texts.where(F.col("_draw") <= F.lit(highest)).distinct().orderBy("_draw").limit(LABELLED_TEXTS)
     return rows.select("text").mapInPandas(label, "text string, spans string")
 
 
