@@ -88,6 +88,16 @@ def test_slots_must_be_filled_consistently(spark):
     assert [r["doc_id"] for r in got.collect()] == [0]
 
 
+def test_common_phrases_are_no_leaks(spark):
+    long = _text(21, 60).split()
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, " ".join(long))], "item_id long, text string")
+    scattered = " ".join(" ".join(long[i:i + 5]) + " " + _text(i, 80) for i in range(0, 60, 5))
+    docs = _docs(spark, ["It is the capital of Germany", "They say Berlin is the capital of Germany.", scattered,
+                         "He asks: What is the capital of France? Nobody knows", "he asks What is the capital of France? Nobody knows",
+                         " ".join([*long[:20], "well", *long[20:]])])
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, items).collect()} == {(3, 1), (4, 1), (5, 2)}
+
+
 def test_toxicity_on_held_out_texts():
     # Invented insults stand for toxic words.
     insults = ["gromplish", "vexnark", "blurtwod", "skizzard"]

@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import read_table, small_side, written
 
 WINDOW = 5
+LEAST_PLAIN = 3
+"""Plain words of a window that is sought; those of placeholders alone would match anything."""
 LEAST_WINDOWS = 8
-LEAST_SHARE = 0.5
+LEAST_SHARE = 0.8
 LEAST_CONSISTENT = 0.75
+BAND = 16
+"""Matches whose shifts differ by up to half of this many words can belong to one copy of an item."""
 
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 
@@ -44,68 +48,116 @@ def template_words(text: Column) -> Column:
     names = F.regexp_replace(F.coalesce(text, F.lit("")), rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;)'][{SPACE}].)[^{SPACE}]*+", NAME)
     numbers = F.regexp_replace(names, rf"\p{{N}}[^{SPACE}]*+", NUMBER)
     units = F.regexp_replace(numbers, f"(?<={NUMBER}[{SPACE}])(?i:{'|'.join(UNITS)})(?=[{SPACE}.,;:?!]|$)", UNIT)
-    return F.split(F.lower(F.regexp_replace(units, rf"[^\p{{L}}\p{{M}}{NAME}-{UNIT}{SPACE}]++", "")), f"[{SPACE}]+", -1)
+    other = rf"[^\p{{L}}\p{{M}}{NAME}-{UNIT}{SPACE}]"
+    # Of a word of signs alone the first one stays, so that the places are those of the raw words.
+    bare = F.regexp_replace(units, rf"{other}++(?=[^{SPACE}])|{other}(?<=[^{SPACE}].){other}*+", "")
+    return F.split(F.lower(bare), f"[{SPACE}]+", -1)
 
 
 def _windows(rows: DataFrame, key: str) -> DataFrame:
     """``key``, the position and the hash of each window of WINDOW template words."""
-    last = F.size("_words") - WINDOW
-    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)]))
     # The condition stands within the generator: as a filter it would build every template twice.
     return (rows.select(key, template_words(F.col("text")).alias("_words"))
-            .select(key, F.posexplode(F.when(last >= 0, hashes)).alias("_at", "_window")))
+            .select(key, F.posexplode(F.when(F.size("_words") >= WINDOW, _hashes(F.size("_words") - WINDOW))).alias("_at", "_window")))
 
 
-def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
-    """Windows of the items with at least three plain words; those of placeholders alone would match anything."""
-    plain = F.filter(F.slice(template_words(F.col("text")), F.col("_at") + 1, WINDOW), lambda w: ~w.rlike(f"^$|[{NAME}-{UNIT}]"))
-    return (_windows(benchmark, "item_id").join(benchmark, "item_id")
-            .where(F.size(plain) >= 3).select("item_id", F.col("_at").alias("_item_at"), "_window").distinct())
+def _hashes(last: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)]))
 
 
-def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def _is_plain(word: Column) -> Column:
+    return word.rlike(r"[\p{L}\p{M}]") & ~word.rlike(f"[{NAME}-{UNIT}]")
+
+
+def _items(benchmark: DataFrame) -> DataFrame:
+    """The items with their windows that are sought, and how many of these must stand together in a document."""
+    text = F.btrim("text", F.lit(" \t\n\x0b\f\r"))
+    items = benchmark.where("text is not null").select("item_id", text.alias("text")).where("text != ''")
+    # The word before an item decides whether its first word reads as a name or a unit.
+    after = [F.slice(template_words(F.concat(F.lit(before), "text")), F.lit(2), F.size(raw_words(F.col("text")))) for before in ("a ", "1 ")]
+    items = items.select("item_id", raw_words(F.col("text")).alias("_raw"), F.array(template_words(F.col("text")), *after).alias("_templates"))
+    words = F.get("_templates", F.lit(0))
+    last = F.size(words) - WINDOW
+    sought = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+                      lambda i: (i <= last) & (F.size(F.filter(F.slice(words, i + 1, WINDOW), _is_plain)) >= LEAST_PLAIN))
+    least = F.least(F.lit(LEAST_WINDOWS), F.ceil((last + 1) * F.lit(LEAST_SHARE))).cast("int")
+    items = items.withColumn("_sought", sought).withColumn("_least", least)
+    return items.withColumn("_whole", (last < 0) | (F.size("_sought") < F.col("_least")))
+
+
+def _sought_windows(items: DataFrame) -> DataFrame:
+    each = (items.where("not _whole").select("item_id", "_sought", F.explode("_templates").alias("_words"))
+            .select("item_id", "_sought", F.posexplode(_hashes(F.size("_words") - WINDOW)).alias("_item_at", "_window")))
+    return each.where(F.array_contains("_sought", F.col("_item_at"))).select("item_id", "_item_at", "_window").distinct()
+
+
+def leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
-    ``windows`` of the item's template windows stand in the document, which is
-    ``share`` of them; at least LEAST_WINDOWS, or LEAST_SHARE, make a leak.
+    ``windows`` of the item's template windows stand in one place of the
+    document, in the item's order and with small gaps at most, which is
+    ``share`` of them; at least LEAST_WINDOWS, or LEAST_SHARE of a short item,
+    make a leak. An item that has too few windows with plain words matches nothing.
     ``slots`` counts the item's values between the matches, ``consistent``
     those that always stand for one value; LEAST_CONSISTENT of them must.
-    Items shorter than a window, and rows without id or text, match nothing.
+    Rows without key or text match nothing.
+    """
+    documents = documents.select(key, "text").where(F.col(key).isNotNull())
+    items = written(_items(benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"])),
+                    "decontaminate-benchmark")
+    sought = written(_sought_windows(items), "decontaminate-windows")
+    shift = F.col("_at") - F.col("_item_at")
+    # Bands overlap by half, so that near shifts always share one.
+    bands = F.array(2 * F.floor(shift / BAND), 2 * F.floor((shift + BAND // 2) / BAND) + 1)
+    found = (_windows(documents, key).join(small_side(sought), "_window")
+             .select(key, "item_id", "_item_at", shift.alias("_shift"), F.explode(bands).alias("_band"))
+             .groupBy(key, "item_id", "_item_at", "_band").agg(F.min("_shift").alias("_shift"))
+             .select(key, "item_id", "_item_at", "_band", "_shift", F.lit(WINDOW).alias("_length")))
+    found = written(found, "decontaminate-found")
+    copy = [key, "item_id", "_band"]
+    totals = items.select("item_id", F.when(F.col("_whole"), 1).otherwise(F.size("_sought")).alias("_total"),
+                          F.when(F.col("_whole"), 1).otherwise(F.col("_least")).alias("_least"))
+    hits = written(found.groupBy(*copy).agg(F.count("*").alias("windows")).join(totals, "item_id").where("windows >= _least"),
+                   "decontaminate-hits")
+    filled = _slots(documents, items, found.join(hits, copy, "left_semi"), key)
+    hits = (hits.join(filled, copy, "left").fillna(0, ["slots", "consistent", "_wrong"])
+            .withColumn("windows", F.col("windows") - F.col("_wrong"))
+            .where((F.col("windows") >= F.col("_least")) & (F.col("consistent") >= F.col("slots") * LEAST_CONSISTENT)))
+    best = F.max(F.struct("windows", (F.col("windows") / F.col("_total")).alias("share"), "slots", "consistent"))
+    return hits.groupBy(key, "item_id").agg(best.alias("_best")).select(key, "item_id", "_best.*")
+
+
+def _bare(word: Column) -> Column:
+    """A word without the punctuation around it; a sign alone stays."""
+    bare = F.regexp_replace(word, r"^[^\p{L}\p{N}-]++|(?<=[\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}]++$", "")
+    return F.when(bare == "", word).otherwise(bare)
+
+
+def _slots(documents: DataFrame, items: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """How many values of an item a copy replaces, how many of them always by the same value, and how many words are wrong.
+
+    Templates hide whether an item's first word is the same, and the values of
+    an item that is sought as a whole; these are compared here.
     """
-    documents = documents.select("doc_id", "text").where("doc_id is not null")
-    benchmark = benchmark.select("item_id", "text").where("item_id is not null").dropDuplicates(["item_id"])
-    sought = written(_benchmark_windows(benchmark), "decontaminate-benchmark")
-    totals = sought.groupBy("item_id").agg(F.count("*").alias("_total"))
-    found = written(_windows(documents, "doc_id").join(small_side(sought), "_window")
-                    .groupBy("doc_id", "item_id", "_item_at").agg(F.min(F.col("_at") - F.col("_item_at")).alias("_shift")),
-                    "decontaminate-found")
-    share = F.col("windows") / F.col("_total")
-    hits = (found.groupBy("doc_id", "item_id").agg(F.count("*").alias("windows")).join(totals, "item_id")
-            .withColumn("share", share).where((F.col("windows") >= LEAST_WINDOWS) | (share >= LEAST_SHARE))
-            .select("doc_id", "item_id", "windows", "share"))
-    hits = written(hits, "decontaminate-hits")
-    filled = _slots(documents, benchmark, found.join(hits, ["doc_id", "item_id"], "left_semi"))
-    return (hits.join(filled, ["doc_id", "item_id"], "left").fillna(0, ["slots", "consistent"])
-            .where(F.col("consistent") >= F.col("slots") * LEAST_CONSISTENT))
-
-
-def _slots(documents: DataFrame, benchmark: DataFrame, found: DataFrame) -> DataFrame:
-    """How many values of an item a document replaces, and how many of them always by the same value."""
-    raw = raw_words(F.col("text"))
-    values = (benchmark.select("item_id", raw.alias("_raw"), template_words(F.col("text")).alias("_words"))
-              .select("item_id", F.posexplode(F.arrays_zip("_raw", "_words")).alias("_place", "w"))
-              .where(F.col("w._words").rlike(f"[{NAME}-{UNIT}]")).select("item_id", "_place", F.col("w._raw").alias("_value")))
-    slots = (found.select("doc_id", "item_id", "_shift", F.explode(F.sequence("_item_at", F.col("_item_at") + WINDOW - 1)).alias("_place"))
-             .distinct().join(values, ["item_id", "_place"]))
+    words = F.get("_templates", F.lit(0))
+    free = ~F.col("_whole") | ((F.size(words) >= WINDOW) & (F.size(F.filter(words, _is_plain)) >= 2))
+    value = F.col("w._words").rlike(f"[{NAME}-{UNIT}]")
+    fixed = F.when(value, ~F.col("_free")).otherwise(F.col("_place") == 0)
+    values = (items.select("item_id", "_whole", free.alias("_free"), F.posexplode(F.arrays_zip("_raw", words.alias("_words"))).alias("_place", "w"))
+              .where(value | fixed).select("item_id", "_place", fixed.alias("_fixed"), _bare(F.col("w._raw")).alias("_value")))
+    copy = [key, "item_id", "_band"]
+    slots = (found.select(*copy, "_shift", F.explode(F.sequence("_item_at", F.col("_item_at") + F.col("_length") - 1)).alias("_place"))
+             .groupBy(*copy, "_place").agg(F.min("_shift").alias("_shift")).join(values, ["item_id", "_place"]))
     slots = written(slots, "decontaminate-slots")
-    ids = written(slots.select(F.col("doc_id").alias("_need")).distinct(), "decontaminate-ids")
-    texts = (documents.join(small_side(ids), F.col("doc_id") == F.col("_need"), "left_semi")
-             .select("doc_id", raw.alias("_raw")))
-    stands = F.regexp_replace(F.get("_raw", F.col("_place") + F.col("_shift")), r"[.,;:?!]+$", "")
-    value = F.regexp_replace("_value", r"[.,;:?!]+$", "")
-    return (slots.join(texts, "doc_id").select("doc_id", "item_id", "_shift", value.alias("_value"), stands.alias("_stands"))
-            .groupBy("doc_id", "item_id", "_shift", "_value").agg((F.min("_stands") == F.max("_stands")).alias("_one"))
-            .groupBy("doc_id", "item_id").agg(F.count("*").alias("slots"), F.count_if("_one").alias("consistent")))
+    ids = written(slots.select(F.col(key).alias("_need")).distinct(), "decontaminate-ids")
+    texts = (documents.join(small_side(ids), F.col(key) == F.col("_need"), "left_semi")
+             .select(key, raw_words(F.col("text")).alias("_raw")))
+    stands = _bare(F.get("_raw", F.col("_place") + F.col("_shift")))
+    wrong = F.count_if(F.col("_fixed") & (F.lower("_stands") != F.lower("_value")))
+    return (slots.join(texts, key).select(*copy, "_fixed", "_value", stands.alias("_stands"))
+            .groupBy(*copy, "_fixed", "_value").agg((F.min("_stands") == F.max("_stands")).alias("_one"), wrong.alias("_wrong"))
+            .groupBy(*copy).agg(F.count_if(~F.col("_fixed")).alias("slots"), F.count_if(~F.col("_fixed") & F.col("_one")).alias("consistent"),
+                                F.sum("_wrong").alias("_wrong")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
