@@ -98,6 +98,15 @@ def test_common_phrases_are_no_leaks(spark):
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, items).collect()} == {(3, 1), (4, 1), (5, 2)}
 
 
+def test_items_without_usable_windows_are_found(spark):
+    items = spark.createDataFrame([(1, "What is 345 + 678 ?"), (2, "Name three rivers"), (3, "法国的首都是哪里"), (4, "Chapter 7"), (5, "1 2 3 4 5 6")],
+                                  "item_id long, text string")
+    docs = _docs(spark, ["so What is 345 + 678 ? Well", "What is 12 + 30 ?", "What is 12 - 30 ?", "please name three rivers.", "请问法国的首都是哪里？谢谢",
+                         "see chapter 7, page 2", "see chapter 8", "1 2 3 4 5 6", "9 8 7 6 5 4 3", *ODD])
+    got = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, items).collect()}
+    assert got == {(0, 1), (1, 1), (3, 2), (4, 3), (5, 4), (7, 5)}
+
+
 def test_toxicity_on_held_out_texts():
     # Invented insults stand for toxic words.
     insults = ["gromplish", "vexnark", "blurtwod", "skizzard"]

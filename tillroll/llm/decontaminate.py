@@ -34,8 +34,18 @@ UNITS = ("%", "kg", "g", "mg", "lb", "lbs", "oz", "km", "m", "cm", "mm", "mi", "
 SPACE = r"\x20\x09-\x0D"
 
 
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, which are written without spaces between words.
+UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+
+def _spaced(text: Column) -> Column:
+    """The text, in which each character of a script without spaces is a word."""
+    apart = F.regexp_replace(text, f"[{UNSPACED}](?=[^{SPACE}])|[^{SPACE}](?=[{UNSPACED}])", "$0 ")
+    return F.coalesce(F.when(text.rlike(f"[{UNSPACED}]"), apart).otherwise(text), F.lit(""))
+
+
 def raw_words(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), f"[{SPACE}]+", -1)
+    return F.split(_spaced(text), f"[{SPACE}]+", -1)
 
 
 def template_words(text: Column) -> Column:
@@ -45,7 +55,7 @@ def template_words(text: Column) -> Column:
     word's first digit to its end; a unit follows a number. Other words lose
     their punctuation and capitals. Each pattern takes linear time.
     """
-    names = F.regexp_replace(F.coalesce(text, F.lit("")), rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;)'][{SPACE}].)[^{SPACE}]*+", NAME)
+    names = F.regexp_replace(_spaced(text), rf"\p{{Lu}}(?<=[\p{{L}}\p{{N}},;)'][{SPACE}].)[^{SPACE}]*+", NAME)
     numbers = F.regexp_replace(names, rf"\p{{N}}[^{SPACE}]*+", NUMBER)
     units = F.regexp_replace(numbers, f"(?<={NUMBER}[{SPACE}])(?i:{'|'.join(UNITS)})(?=[{SPACE}.,;:?!]|$)", UNIT)
     other = rf"[^\p{{L}}\p{{M}}{NAME}-{UNIT}{SPACE}]"
@@ -91,13 +101,36 @@ def _sought_windows(items: DataFrame) -> DataFrame:
     return each.where(F.array_contains("_sought", F.col("_item_at"))).select("item_id", "_item_at", "_window").distinct()
 
 
+def _whole_matches(documents: DataFrame, items: DataFrame, key: str) -> DataFrame | None:
+    """Where documents have the whole template of an item that has too few windows to be sought by them."""
+    whole = written(items.where("_whole").select("item_id", F.explode("_templates").alias("_words"))
+                    .select("item_id", F.size("_words").alias("_length"), F.xxhash64("_words").alias("_window")).distinct(),
+                    "decontaminate-whole")
+    lengths = [r["_length"] for r in whole.select("_length").distinct().collect()]
+    if not lengths:
+        return None
+
+    def places(n: int) -> Column:
+        every = F.transform(F.sequence(F.lit(0), F.size("_words") - n), lambda i: F.struct(
+            i.alias("_shift"), F.lit(n).alias("_length"), F.xxhash64(F.slice("_words", i + 1, n)).alias("_window")))
+        return F.when(F.size("_words") >= n, every).otherwise(F.array().cast("array<struct<_shift:int,_length:int,_window:bigint>>"))
+
+    return (documents.select(key, template_words(F.col("text")).alias("_words"))
+            .select(key, F.explode(F.concat(*[places(n) for n in sorted(lengths)])).alias("w")).select(key, "w.*")
+            .join(small_side(whole), ["_length", "_window"])
+            # Each place is a copy of its own.
+            .select(key, "item_id", F.lit(0).alias("_item_at"), F.col("_shift").alias("_band"), "_shift", "_length").distinct())
+
+
 def leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     ``windows`` of the item's template windows stand in one place of the
     document, in the item's order and with small gaps at most, which is
     ``share`` of them; at least LEAST_WINDOWS, or LEAST_SHARE of a short item,
-    make a leak. An item that has too few windows with plain words matches nothing.
+    make a leak. An item that has too few windows with plain words is sought
+    as a whole, and counts as one window; if it is shorter than a window or
+    has less than two plain words, its values must be the same.
     ``slots`` counts the item's values between the matches, ``consistent``
     those that always stand for one value; LEAST_CONSISTENT of them must.
     Rows without key or text match nothing.
@@ -113,7 +146,8 @@ def leaks(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> Da
              .select(key, "item_id", "_item_at", shift.alias("_shift"), F.explode(bands).alias("_band"))
              .groupBy(key, "item_id", "_item_at", "_band").agg(F.min("_shift").alias("_shift"))
              .select(key, "item_id", "_item_at", "_band", "_shift", F.lit(WINDOW).alias("_length")))
-    found = written(found, "decontaminate-found")
+    whole = _whole_matches(documents, items, key)
+    found = written(found if whole is None else found.union(whole), "decontaminate-found")
     copy = [key, "item_id", "_band"]
     totals = items.select("item_id", F.when(F.col("_whole"), 1).otherwise(F.size("_sought")).alias("_total"),
                           F.when(F.col("_whole"), 1).otherwise(F.col("_least")).alias("_least"))
