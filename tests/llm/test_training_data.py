@@ -169,6 +169,24 @@ def test_archives_come_back_whole(spark):
     assert got == want
 
 
+def test_archives_keep_long_headers_and_whole_ids(spark):
+    big = 2**62 + 1
+    pages = [(big, "data:," + "x" * 5_000_000, "y" * 200), (big + 2, "u", "y" * 200), (None, "u", "z"), (7, "u", "w")]
+    path = fresh_folder(spark, "test-warc")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
+    got = {(r["page_id"], r["refers_to"]) for r in warc.read_archives(spark, path).collect()}
+    assert got == {(big, None), (big + 2, big), (None, None), (7, None)}
+
+
+def test_broken_archives_raise_an_error(spark):
+    # A made-up archive whose second record is cut off.
+    record = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    path = fresh_folder(spark, "test-warc")
+    spark.createDataFrame([(record + record[:-9],)], "record string").coalesce(1).write.option("lineSep", "\n").text(path)
+    with pytest.raises(Exception, match="no whole record begins at"):
+        warc.read_archives(spark, path).collect()
+
+
 def test_chain_skips_magic_in_payloads():
     starts, nexts = np.array([0, 10, 15, 30, 40]), np.array([30, 15, 40, 50, 50])
     assert warc.reachable(starts, nexts).tolist() == [True, False, False, True, False]

@@ -28,9 +28,12 @@ REVISIT_BYTES = 100
 """Equal payloads of at least this size are stored once."""
 RANGE_BYTES = 4 << 20
 HEADER_BYTES = 64 << 10
+"""Bytes read beyond a range at first, for the header of its last record; a longer one is read on to its end."""
 RECORDS_PER_FILE = 20_000
 
-_RECORD = "path string, start long, body long, next long, record_type string, page_id long, refers_to long, payload_bytes long, payload_digest string"
+# Ids stay text on their way through pandas, which would turn a column of numbers and nulls into doubles.
+_RECORD = ("path string, length long, start long, body long, next long, record_type string, page_id string, refers_to string, "
+           "payload_bytes long, payload_digest string")
 
 
 def records(pages: DataFrame) -> DataFrame:
@@ -75,37 +78,47 @@ def _fields(head: bytes) -> dict[str, str]:
     return {k.strip().lower().decode("latin-1"): v.strip().decode("utf-8", "replace") for k, _, v in lines}
 
 
-def _number(text: str | None) -> int | None:
-    found = re.search(r"-?[0-9]{1,18}", text or "")
-    return int(found[0]) if found else None
+def _number(text: str | None) -> str | None:
+    found = re.search(r"-?[0-9]+", text or "")
+    return found[0] if found else None
 
 
 def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every place of a byte range where a record may begin, and where it would end."""
     for batch in batches:
         for path, start, length in batch.itertuples(index=False):
-            rows = []
             with _opened(path) as file:
-                data = file.read_at(min(RANGE_BYTES + HEADER_BYTES, length - start), start)
-            at = data.find(MAGIC)
-            while 0 <= at < RANGE_BYTES:
-                stop = data.find(END.encode(), at, at + HEADER_BYTES)
-                fields = _fields(data[at:stop]) if stop > 0 else {}
-                size = fields.get("content-length", "")
-                if size.isascii() and size.isdigit() and len(size) < 18:
-                    body = start + stop + len(END)
-                    if body + int(size) + len(END) <= length:
-                        rows.append((path, start + at, body, body + int(size) + len(END), fields.get("warc-type"),
-                                     _number(fields.get("warc-record-id")), _number(fields.get("warc-refers-to")),
-                                     _number(fields.get("x-payload-length", size)),
-                                     fields.get("warc-payload-digest", "").removeprefix("sha256:")))
-                at = data.find(MAGIC, at + 1)
-            yield _frame(rows)
-
-
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORD.split(", ")])
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
+                rows = _range_candidates(file, path, start, length)
+            if start == 0 and (not rows or rows[0][2] != 0):
+                raise ValueError(f"{path}: doesn't begin with a whole record")
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in _RECORD.split(", ")])
+
+
+def _range_candidates(file, path: str, start: int, length: int) -> list[tuple]:
+    rows, stop, end = [], -1, END.encode()
+    data = bytearray(file.read_at(min(RANGE_BYTES + HEADER_BYTES, length - start), start))
+    at = data.find(MAGIC)
+    while 0 <= at < RANGE_BYTES:
+        if stop < at:
+            stop = data.find(end, at)
+        while stop < 0 and start + len(data) < length:
+            seen = len(data)
+            data += file.read_at(min(RANGE_BYTES, length - start - seen), start + seen)
+            stop = data.find(end, max(at, seen - len(end) + 1))
+        if stop < 0:
+            break
+        # A header has no line that begins another record.
+        fields = _fields(bytes(data[at:stop])) if data.find(b"\n" + MAGIC, at, stop) < 0 else {}
+        size = fields.get("content-length", "")
+        if size.isascii() and size.isdigit() and len(size) < 18:
+            body = start + stop + len(end)
+            if body + int(size) + len(end) <= length:
+                rows.append((path, length, start + at, body, body + int(size) + len(end), fields.get("warc-type"),
+                             _number(fields.get("warc-record-id")), _number(fields.get("warc-refers-to")),
+                             int(_number(fields.get("x-payload-length")) or size),
+                             fields.get("warc-payload-digest", "").removeprefix("sha256:")))
+        at = data.find(MAGIC, at + 1)
+    return rows
 
 
 def reachable(starts: np.ndarray, nexts: np.ndarray) -> np.ndarray:
@@ -123,7 +136,11 @@ def reachable(starts: np.ndarray, nexts: np.ndarray) -> np.ndarray:
 
 def _chained(candidates: pd.DataFrame) -> pd.DataFrame:
     candidates = candidates.sort_values("start")
-    return candidates[reachable(candidates["start"].to_numpy(), candidates["next"].to_numpy())]
+    chain = candidates[reachable(candidates["start"].to_numpy(), candidates["next"].to_numpy())]
+    stop, length = (chain["next"].iloc[-1] if len(chain) else 0), candidates["length"].iloc[0]
+    if stop != length:
+        raise ValueError(f"{candidates['path'].iloc[0]}: no whole record begins at {stop}, and the file has {length} bytes")
+    return chain
 
 
 def _checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -151,16 +168,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to`` of each record.
 
     The candidates of one file meet in one task, some 100 bytes for each; files
-    are bounded when they are written. A file that doesn't begin with a record
-    has none, and a chain ends where a record is damaged.
+    are bounded when they are written. A file whose records don't follow each
+    other from its first byte to its last is damaged and raises an error.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE_BYTES).cast("long"))).alias("start"), "length")
     found = ranges.repartition("path", "start").mapInPandas(_candidates, _RECORD)
     chained = found.groupBy("path").applyInPandas(_chained, _RECORD)
     near = F.floor(F.col("start") / RANGE_BYTES)
-    return (chained.repartition("path", near).sortWithinPartitions("path", "start")
-            .mapInPandas(_checked, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
+    pages = (chained.repartition("path", near).sortWithinPartitions("path", "start")
+             .mapInPandas(_checked, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"))
+    return pages.withColumns({name: F.col(name).try_cast("long") for name in ("page_id", "refers_to")})
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
