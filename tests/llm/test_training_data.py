@@ -156,6 +156,15 @@ def test_shards_are_even_and_stable(spark):
         sharding.lookup_table(names, 10_000)
 
 
+def test_whole_documents_are_placed_and_those_without_id_spread(spark):
+    folder = fresh_folder(spark, "test-shards")
+    docs = _docs(spark, [_text(i, 5) for i in range(300)]).withColumn("doc_id", F.lit(None).cast("long"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    got = sharding.document_shards(spark, folder)
+    assert got.columns == [*docs.columns, "slot", "shard"] and got.count() == 300
+    assert got.select("shard").distinct().count() > 50
+
+
 def test_archives_come_back_whole(spark):
     # Invented pages: one quotes a whole record, two repeat a payload, and others are odd.
     inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"

@@ -65,4 +65,4 @@ def placed(documents: DataFrame, shards: Sequence[str] = SHARDS, slots: int = SL
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document of the corpus on a shard."""
-    return placed(read_table(spark, folder, "documents").select("doc_id"))
+    return placed(read_table(spark, folder, "documents"))
