@@ -18,14 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
+def written(df: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write an intermediate result to a new folder of the shared work area and read it back.
 
     Later steps then start from files that outlive any executor, instead of
     recomputing or holding the rows in executor memory.
     """
     path = f"{fresh_folder(df.sparkSession, purpose)}-{uuid.uuid4().hex[:6]}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
