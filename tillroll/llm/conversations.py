@@ -4,9 +4,10 @@ A whole conversation has an optional system turn and then pairs of a user's and
 an assistant's turn, without blank, repeated or cut-off ones. Iterative-deepening A*
 looks for the edits: a depth-first search tries deletion (D), insertion (I),
 keeping (K) and a new role (R) in this order within a bound of the cost, which
-rises until a path is found. States that failed with some budget are not
-searched again with less. The first path found is thus the cheapest, and the
-least in ASCII order among equally cheap ones.
+rises until a path is found. A table keeps what a failed state proved to
+cost at least, also for the next bounds, so it is searched again only with
+more. The first path found is thus the cheapest, and the least in ASCII order
+among equally cheap ones.
 
 The search sees a string of roles and a string of faults, no texts. A
 conversation is cut into parts of ``PART_TURNS`` turns that are searched
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.common import written
 from tillroll.operators.running import sequence_and_running_sum
 
-PART_TURNS = 64
+PART_TURNS = 32
 WHITE = " \t\n\x0b\f\r"
 COSTS = {"D": 3, "I": 2, "K": 0, "R": 2}
 TRUNCATED_COST = 1
@@ -57,13 +58,14 @@ def _moves(roles: str, faults: str, place: int, state: int, closing: bool) -> li
     return moves
 
 
-def cheapest_edits(roles: str, faults: str, start: int = START, ends: tuple[int, ...] = COMPLETE,
-                   closing: bool = True) -> tuple[int, str] | None:
+def cheapest_edits(roles: str, faults: str, start: int = START, ends: tuple[int, ...] = COMPLETE, closing: bool = True,
+                   proven: dict[tuple[int, int], float] | None = None) -> tuple[int, str] | None:
     """Cost and letters of the cheapest edits that lead from state ``start`` to one of ``ends``.
 
     ``roles`` has the first letter of each turn's role; ``faults`` has b for blank, d for
     duplicate, t for truncated, or another letter. Only a ``closing`` part
-    has insertions after its last turn. None if no edits lead there.
+    has insertions after its last turn. None if no edits lead there. Searches
+    that differ in ``start`` alone may share ``proven``, the table of failed states.
     """
     usable = any(r == "s" and f not in "bd" for r, f in zip(roles, faults))
     if not any(end in (USER, ASSISTANT) or end == start or (end == SYSTEM and start == START and usable) for end in ends):
@@ -73,29 +75,25 @@ def cheapest_edits(roles: str, faults: str, start: int = START, ends: tuple[int,
         stays = TRUNCATED_COST * (fault == "t") + (COSTS["K"] if role in "sua" else COSTS["R"])
         least.append(least[-1] + (COSTS["D"] if fault in "bd" else min(stays, COSTS["D"])))
     least.reverse()
-    bound = least[0]
-    while True:
-        failed: dict[tuple[int, int], int] = {}
-        lacking = [float("inf")]
-
-        def path(place: int, state: int, budget: int) -> str | None:
-            if place == len(roles) and state in ends:
-                return ""
-            if failed.get((place, state), -1) >= budget:
-                return None
-            for letter, cost, then, after in _moves(roles, faults, place, state, closing):
-                over = cost + least[then] - budget
-                if over > 0:
-                    lacking[0] = min(lacking[0], over)
-                elif (rest := path(then, after, budget - cost)) is not None:
-                    return letter + rest
-            failed[place, state] = budget
+    proven = {} if proven is None else proven
+
+    def path(place: int, state: int, budget: float) -> str | None:
+        if place == len(roles) and state in ends:
+            return ""
+        if proven.get((place, state), least[place]) > budget:
             return None
+        costs = float("inf")
+        for letter, cost, then, after in _moves(roles, faults, place, state, closing):
+            if cost <= budget and (rest := path(then, after, budget - cost)) is not None:
+                return letter + rest
+            costs = min(costs, cost + proven.get((then, after), least[then]))
+        proven[place, state] = costs
+        return None
 
-        found = path(0, start, bound)
-        if found is not None:
-            return bound, found
-        bound += lacking[0]
+    while True:
+        bound = proven.get((0, start), least[0])
+        if (found := path(0, start, bound)) is not None:
+            return int(bound), found
 
 
 def _options(roles: pd.Series, faults: pd.Series, first: pd.Series, full: pd.Series) -> pd.Series:
@@ -103,11 +101,11 @@ def _options(roles: pd.Series, faults: pd.Series, first: pd.Series, full: pd.Ser
     @cache
     def options(roles: str, faults: str, first: bool, full: bool) -> list[dict]:
         out = []
-        for start in (START,) if first else range(4):
-            ways = [(-1, cheapest_edits(roles, faults, start))]
-            if full:
-                ways += [(end, cheapest_edits(roles, faults, start, (end,), closing=False)) for end in range(4)]
-            out += [{"start": start, "end": end, "cost": way[0], "edits": way[1]} for end, way in ways if way]
+        for end in range(-1, 4 if full else 0):
+            proven: dict = {}
+            for start in (START,) if first else range(4):
+                way = cheapest_edits(roles, faults, start, COMPLETE if end == -1 else (end,), end == -1, proven)
+                out += [{"start": start, "end": end, "cost": way[0], "edits": way[1]}] if way else []
         return out
     return pd.Series([options(*x) for x in zip(roles, faults, first, full)])
 
