@@ -27,14 +27,23 @@ NOT_IN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 30
 SMOOTHING = 5
 BEST_TERMS = 50
+PIECE_BYTES = 4_000_000
 SHARD_TERMS = 4096
 """Terms of a shard, about; a language has as many shards as its terms need."""
 COUNTS = "lang string, source string, term string, n long, documents long"
 
 
+def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about PIECE_BYTES of text, since terms take many times the room of their text."""
+    piece = pc.cumulative_sum(pc.binary_length(batch["text"]).cast(pa.int64())).to_numpy() // PIECE_BYTES
+    starts = np.flatnonzero(np.diff(piece, prepend=-1))
+    for start, end in zip(starts, np.append(starts[1:], len(piece))):
+        yield batch.slice(start, end - start)
+
+
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of each term, and documents with it, for each language and source of a batch."""
-    for batch in batches:
+    """Occurrences of each term, and documents with it, for each language and source of a part of a batch."""
+    for batch in (piece for batch in batches for piece in _pieces(batch)):
         lists = pc.split_pattern_regex(pc.ascii_lower(batch["text"]), NOT_IN_TERMS)
         terms = pc.dictionary_encode(pc.list_flatten(lists))
         found = pa.table({"row": pc.list_parent_indices(lists), "code": terms.indices})
