@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from tillroll.plans import bronze, history, marts, metrics, publish, quality, staging, summary
+from tillroll.plans import bronze, buyers, changes, history, marts, metrics, publish, quality, staging, summary
+from tillroll.plans import customer_sql as CS
 from tillroll.plans import sql as S
 from tillroll.sources import campaign, extract
 from tillroll.sources import sql as SS
@@ -53,6 +54,11 @@ CASES = [
     (history.incremental_merge_order_items, S.INCREMENTAL_MERGE_ORDER_ITEMS),
     (history.scd1_customer_overwrite, S.SCD1_CUSTOMER_OVERWRITE),
     (history.scd2_customer_snapshot, S.SCD2_CUSTOMER_SNAPSHOT),
+    (changes.customer_change_audit, CS.CUSTOMER_CHANGE_AUDIT),
+    (quality.gold_check_failures, CS.GOLD_CHECK_FAILURES),
+    (buyers.order_customer_as_of, CS.ORDER_CUSTOMER_AS_OF),
+    (buyers.customer_cohort_value, CS.CUSTOMER_COHORT_VALUE),
+    (buyers.customer_segment_moves, CS.CUSTOMER_SEGMENT_MOVES),
 ]
 
 

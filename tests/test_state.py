@@ -15,11 +15,15 @@ from tillroll.plans import incremental, marts, refresh
 from tillroll.plans.bronze import (BRONZE_CUSTOMERS, CUSTOMER_COLUMNS, CUSTOMER_EXTRACT_MARK, folded_orders, load_customers,
                                    merge_customers, order_state, with_merge_column)
 from tillroll.plans.publish import QualityGateError, stage_and_gate
-from tillroll.session import fresh_folder, prepare, run_clock
+from tillroll.session import fresh_folder, prepare, run_clock, utc
 from tillroll.sources.store import CheckpointStore, TableStore, newest
 from tillroll.sources.tables import Sources
 from tillroll.streaming.feeds import customer_cdc_batch, order_status_batch
 
+LANDING = ("customer_id long, first_name string, last_name string, email string, phone string, country string, "
+           "_updated_at timestamp, extracted_at timestamp")
+BRONZE_CUSTOMER = LANDING.replace("_updated_at timestamp, extracted_at timestamp", "_loaded_at timestamp, _updated_at timestamp, _operation string")
+
 
 @pytest.fixture
 def src(spark, data_root):
@@ -78,12 +82,19 @@ def test_backfill_does_not_depend_on_the_time_zone(spark, data_root, src, monkey
         time.tzset()
 
 
-def test_landing_keeps_rows_without_change_time(src):
-    landing = src.customer_landing
-    assert refresh.landing_since(landing, None, None).count() == landing.count()
-    later = newest(landing, "_updated_at")
-    assert refresh.landing_since(landing, later, None).count() == landing.where("_updated_at is null").count() > 0
-    assert refresh.landing_since(landing, later, newest(landing, "extracted_at")).isEmpty()
+def test_a_blocked_night_loses_no_change_and_revives_no_old_one(spark):
+    """Two nights whose gold is blocked, with an undated row, a newer change and a late one, equal one merge a night."""
+    bronze = spark.createDataFrame([(1, "a", "l", "a@x.y", None, "US", utc("2026-01-01"), utc("2026-01-01"), "INSERT")], BRONZE_CUSTOMER)
+    rows = [(1, "undated", "l", "a@x.y", None, "US", None, utc("2026-12-30 02:00")), (2, "b", "l", "b@x.y", None, "US", utc("2026-12-29"), utc("2026-12-30 02:00")),
+            (1, "newest", "l", "a@x.y", None, "US", utc("2026-12-30 12:00"), utc("2026-12-31 02:00")),
+            (3, "late", "l", "c@x.y", None, "US", utc("2026-02-01"), utc("2026-12-31 02:00"))]
+    landing = spark.createDataFrame(rows, LANDING)
+    taken, mark = bronze, None
+    for night in ("2026-12-30 02:00", "2026-12-31 02:00"):
+        seen = landing.where(F.col("extracted_at") <= F.lit(utc(night)))
+        batch = refresh.landing_since(seen, mark)
+        taken, mark = merge_customers(taken, batch, utc(night)), newest(batch, "extracted_at")
+    assert {r["customer_id"]: r["first_name"] for r in taken.collect()} == {1: "newest", 2: "b", 3: "late"}
 
 
 def test_a_blocked_run_keeps_the_previous_gold(spark):

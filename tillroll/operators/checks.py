@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,10 +55,6 @@ class Rule:
     tags: tuple[str, ...] = field(default=())
 
 
-def _rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, REPORT_SCHEMA)
-
-
 def _stack(agg_row: DataFrame, items: Sequence[tuple[str, str, str, str]]) -> DataFrame:
     """Turn one aggregate row with a count per rule into one report row per rule."""
     structs = [F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
@@ -165,7 +161,35 @@ def grade(report: DataFrame, rules: Sequence[Rule]) -> DataFrame:
                     "blocking")
 
 
-def severity(failures: Column, warn_after: int = WARN_AFTER, error_after: int = ERROR_AFTER) -> Column:
-    """'pass' at 0 failures, 'warn' from 1 to ``error_after``, 'error' above."""
-    return (F.when(failures > error_after, F.lit("error")).when(failures > warn_after, F.lit("warn"))
-            .otherwise(F.lit("pass")))
+def failing_rows(tables: dict[str, DataFrame], rules: Sequence[Rule], keys: dict[str, str]) -> DataFrame:
+    """The rows that fail each rule: ``table_name``, ``column_name``, ``check_name``, ``row_id`` and ``bad_value`` as text.
+
+    ``keys`` names the column of each table that gives ``row_id``. Rules that look at one
+    row share a pass over their table. Of a repeated value every row fails ``unique``.
+    """
+    parts, by_table = [], {}
+    for r in rules:
+        df, value = tables[r.table], F.col(r.column)
+        if r.check == UNIQUE:
+            bad = df.join(duplicate_values(df, r.column).select(r.column), r.column, "left_semi")
+        elif r.check == RELATIONSHIPS:
+            bad = orphans(df, r.column, tables[r.arg[0]], r.arg[1])
+        else:
+            fails = {NOT_NULL: value.isNull(), NO_NEGATIVE: value < 0}.get(r.check)
+            if fails is None:
+                fails = ~F.expr(str(r.arg)) if r.check == EXPRESSION else ~value.isin(*r.arg)
+            by_table.setdefault(r.table, []).append(F.when(fails, _failure(r)))
+            continue
+        parts.append(bad.select(F.col(keys[r.table]).alias("row_id"), _failure(r).alias("f")).withColumn("table_name", F.lit(r.table)))
+    for table, failures in by_table.items():
+        found = F.explode(F.array_compact(F.array(*failures))).alias("f")
+        parts.append(tables[table].select(F.col(keys[table]).alias("row_id"), found).withColumn("table_name", F.lit(table)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("table_name", "f.column_name", "f.check_name", "row_id", "f.bad_value")
+
+
+def _failure(rule: Rule) -> Column:
+    return F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.check).alias("check_name"),
+                    F.col(rule.column).cast("string").alias("bad_value"))

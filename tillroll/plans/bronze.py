@@ -57,15 +57,15 @@ def stamp_audit(landing: DataFrame, run_ts: datetime) -> DataFrame:
             .withColumn("_updated_at", F.coalesce(F.col("_updated_at"), F.lit(run_ts))))
 
 
-def merge_customers(bronze: DataFrame, landing: DataFrame, run_ts: datetime,
-                    replace_all: bool = False) -> DataFrame:
-    """New bronze customer state after applying one landing extract.
+def merge_customers(bronze: DataFrame, landing: DataFrame, run_ts: datetime, replace_all: bool = False,
+                    fields: tuple[str, ...] = CUSTOMER_FIELDS) -> DataFrame:
+    """New bronze customer state after applying one landing extract, which gives ``fields``.
 
     ``replace_all`` replaces the whole row of an updated key, audit columns
     included (``_loaded_at = run_ts``), and drops the merge-time column.
     """
     changes = stamp_audit(landing, run_ts)
-    merged = upsert_newer(bronze, changes, ["customer_id"], CUSTOMER_FIELDS, version="_updated_at",
+    merged = upsert_newer(bronze, changes, ["customer_id"], fields, version="_updated_at",
                           change_order=list(CUSTOMER_CHANGE_ORDER), run_ts=run_ts,
                           replace_all=replace_all, merged_col=None if replace_all else "_merged_at")
     return merged

@@ -106,13 +106,16 @@ def order_fact(stg_orders: DataFrame, stg_items: DataFrame, dim_customers: DataF
                     F.lit(run_ts_text).alias("run_timestamp"))
 
 
-def order_values(stg_orders: DataFrame, dim_customers: DataFrame | None = None) -> DataFrame:
-    """One row per staged order with the order fact's date parts and total value, and the country if customers are given."""
+def order_values(stg_orders: DataFrame, dim_customers: DataFrame | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per staged order with the order fact's date parts and total value, and the country if customers are given.
+
+    ``extra`` names further columns of the orders to keep.
+    """
     o = stg_orders
     if dim_customers is not None:
         o = o.join(dim_customers.select("customer_id", F.col("country").alias("customer_country")), "customer_id", "left")
     net = F.col("order_amount") - F.col("discount_amount")
-    return o.select("order_id", "order_date", F.year("order_date").alias("order_year"),
+    return o.select("order_id", "order_date", *extra, F.year("order_date").alias("order_year"),
                     F.month("order_date").alias("order_month"),
                     add(net, "tax_amount", "shipping_cost").alias("total_order_value"),
                     *[c for c in ("customer_country",) if dim_customers is not None])

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import period_start
 from tillroll.plans.marts import Gold, order_values
+from tillroll.session import fresh_folder
+from tillroll.sources.store import TableStore
 
 
 @dataclass(frozen=True)
@@ -90,3 +92,29 @@ def metric_avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
 def metric_order_count_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct orders by day, for dashboards over a very large fact."""
     return metric(order_values(Gold(spark, source_dir).staged.stg_orders), APPROX_ORDER_COUNT, "day", period_column="order_date")
+
+
+SKETCH_SIZE = 14
+"""Binary logarithm of a sketch's registers: 0.8 % standard error, and at most 16 KB for a day."""
+
+
+def daily_sketches(orders: DataFrame) -> DataFrame:
+    """One row per day with sketches of its distinct orders and customers, which longer periods can merge."""
+    return orders.groupBy("order_date").agg(F.hll_sketch_agg("order_id", SKETCH_SIZE).alias("orders"),
+                                            F.hll_sketch_agg("customer_id", SKETCH_SIZE).alias("customers"))
+
+
+def rollup_sketches(days: DataFrame, grains: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
+    """Estimated distinct orders and customers per period, from the days' sketches alone."""
+    starts = F.explode(F.array(*[F.struct(F.lit(g).alias("grain"), period_start("order_date", g).alias("period_start")) for g in grains]))
+    merged = days.select(starts.alias("p"), "orders", "customers").groupBy("p.grain", "p.period_start").agg(
+        F.hll_union_agg("orders").alias("orders"), F.hll_union_agg("customers").alias("customers"))
+    return merged.select("grain", "period_start", F.hll_sketch_estimate("orders").alias("approx_order_count"),
+                         F.hll_sketch_estimate("customers").alias("approx_customer_count"))
+
+
+def order_buyer_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate orders and distinct buyers per day, week and month from stored daily summaries."""
+    g = Gold(spark, source_dir)
+    store = TableStore(spark, fresh_folder(spark, "order_buyer_rollup"))
+    return rollup_sketches(store.publish("daily_order_sketches", daily_sketches(g.staged.stg_orders)))

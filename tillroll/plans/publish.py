@@ -18,7 +18,7 @@ from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.merge import prefer_batch
 from tillroll.plans.marts import Gold, dim_customers_from, dim_products_from, order_fact
 from tillroll.plans.staging import stage_orders
-from tillroll.plans.quality import GOLD_TABLES, full_suite, graded, silver_gold_rules, suite_tables
+from tillroll.plans.quality import GOLD_TABLES, full_suite, graded, keep_failures, silver_gold_rules, suite_tables
 from tillroll.session import fresh_folder
 from tillroll.sources.store import TableStore
 
@@ -86,6 +86,47 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.read("fct_orders")
 
 
+class FactPublisher:
+    """Runs of the order fact, of which readers see the last one that passed its rules.
+
+    Each run's fact is written and checked apart. A blocked run leaves the
+    published fact as it was, and the failing rows of every rule are kept.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, g: Gold):
+        self.spark, self.root, self.g = spark, root, g
+        self.staging, self.gold = TableStore(spark, f"{root}/staging"), TableStore(spark, f"{root}/gold")
+        run_ts = g.clock.run_ts
+        people = self.staging.publish("stg_customers", g.staged.stg_customers)
+        self.orders = self.staging.publish("stg_orders", stage_orders(g.staged.src.order_landing, people, run_ts))
+        self.lines = self.staging.publish("stg_order_items", g.staged.stg_order_items)
+        self.customers = self.staging.publish("dim_customers", dim_customers_from(people, run_ts))
+        self.rules = [r for r in silver_gold_rules(g.clock.as_of) if r.table == "fct_orders"]
+
+    def publish(self, run: int, orders: DataFrame) -> DataFrame:
+        """Build the fact of a run from staged orders and publish it; ``QualityGateError`` if its rules block it."""
+        clock = self.g.clock
+        fact = order_fact(orders, self.lines, self.customers, self.g.dim_products, clock.run_ts, clock.run_ts_text)
+        tables = {"fct_orders": fact.withColumn("run", F.lit(run)), "dim_customers": self.customers}
+        try:
+            return stage_and_gate(self.staging, self.gold, tables, self.rules, publish=("fct_orders",))
+        finally:
+            tables["fct_orders"] = self.staging.read("fct_orders")
+            keep_failures(TableStore(self.spark, f"{self.root}/failures/{run}"), tables, self.rules)
+
+    def attempt(self, run: int, orders: DataFrame) -> DataFrame:
+        """Publish a run if its rules allow; returns their grades, and the run and rows that readers see afterwards."""
+        try:
+            report = self.publish(run, orders)
+        except QualityGateError as stopped:
+            log.warning("%s", stopped)
+            report = stopped.report
+        seen = self.gold.read("fct_orders")
+        shown = (None, 0) if seen is None else tuple(seen.agg(F.max("run"), F.count("*")).first())
+        return report.select(F.lit(run).alias("run"), "column_name", "check_name", "failures", "status",
+                             F.lit(shown[0]).cast("int").alias("published_run"), F.lit(shown[1]).cast("long").alias("published_rows"))
+
+
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold line fact, merged into the line fact table on (order_id, item_sequence)."""
     g = Gold(spark, source_dir)

@@ -293,6 +293,25 @@ def store_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+GOLD_KEYS = {"fct_orders": "order_id", "dim_customers": "customer_id", "dim_products": "product_id"}
+
+
+def keep_failures(store: TableStore, tables: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
+    """Write the failing rows of the rules, those of each rule to a folder of its own; returns them together."""
+    rows = C.failing_rows(tables, rules, GOLD_KEYS)
+    kept = store.publish("check_failures", rows, partition_by=("table_name", "column_name", "check_name"))
+    return kept.select(*rows.columns)
+
+
+def gold_check_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing rows of every declared rule on the order fact and the dimensions, with the bad value."""
+    g = Gold(spark, source_dir)
+    store = TableStore(spark, fresh_folder(spark, "gold_check_failures"))
+    tables = suite_tables(g, store)
+    tables = {name: store.publish(name, tables[name]) for name in GOLD_KEYS}
+    return keep_failures(store, tables, [r for r in silver_gold_rules(g.clock.as_of) if r.table in GOLD_KEYS])
+
+
 def suite_tables(g: Gold, store: TableStore) -> dict[str, DataFrame]:
     """The eight tables of the full suite: bronze and silver as written to ``store``, gold still to be written.
 

@@ -4,8 +4,10 @@ Steps run in a fixed order as plain function calls; each layer is written
 and the next layer reads the written copy, so a failure leaves earlier
 layers committed and later ones on their previous versions. Gold is staged,
 graded by the full rule suite and published only when no blocking rule
-errors; bronze rules report but never block. The extract checkpoint is
-advanced last, after bronze is written.
+errors; bronze rules report but never block. Customer rows are taken by the
+time of their extract, so a change that arrives late is loaded too; that mark
+moves as soon as bronze is written, whether or not gold is published, so no row
+is merged again under a later run time.
 """
 
 from __future__ import annotations
@@ -16,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_bounded
-from tillroll.plans.bronze import (BRONZE_CUSTOMERS, BRONZE_ORDERS, CUSTOMER_EXTRACT_MARK, load_customers,
-                                   order_state)
+from tillroll.plans.bronze import BRONZE_ORDERS, load_customers, order_state
 from tillroll.plans.marts import (dim_customers_from, dim_products_from, order_fact, order_item_fact)
 from tillroll.plans.publish import GOLD_TABLES, QualityGateError, stage_and_gate
 from tillroll.plans.quality import full_suite
@@ -25,10 +26,11 @@ from tillroll.plans.staging import stage_customers, stage_order_items, stage_ord
 from tillroll.plans.summary import customer_summary
 from tillroll.session import RunClock, fresh_folder, prepare, run_clock
 from tillroll.sources.campaign import append_campaign_lines
-from tillroll.sources.store import CheckpointStore, TableStore
+from tillroll.sources.store import CheckpointStore, TableStore, newest
 from tillroll.sources.tables import PRODUCTS, Sources
 
 RUN_MARK = "nightly_run"
+ARRIVAL_MARK = "customer_arrival"
 
 
 def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunClock,
@@ -47,11 +49,11 @@ def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunCloc
     # Land: campaign files once each, and the customer extract since the last checkpoint.
     append_campaign_lines(spark, f"{root}/landing/campaigns", f"{root}/landing/campaign_rejects",
                           f"{root}/landing/campaign_files", src.campaign_lines)
-    # The checkpoint moves when bronze is written, so that a failed merge finds the same rows again.
-    landed = lake.publish("customer_extract", landing_since(src.customer_landing, marks.get(CUSTOMER_EXTRACT_MARK), marks.get(RUN_MARK)))
+    landed = lake.publish("customer_extract", landing_since(src.customer_landing, marks.get(ARRIVAL_MARK)))
 
     # Bronze: merge customers (partitioned by load date), fold order changes into order state.
     bronze_c = load_customers(lake, marks, landed, run_ts, initial=initial_bronze)
+    marks.advance(ARRIVAL_MARK, newest(landed, "extracted_at"))
     bronze_o = lake.publish(BRONZE_ORDERS, order_state(src.order_landing))
 
     # Silver.
@@ -84,14 +86,9 @@ def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunCloc
     return written | {name: gold.read(name) for name in GOLD_TABLES}
 
 
-def landing_since(landing: DataFrame, changed: datetime | None, run: datetime | None) -> DataFrame:
-    """Customer rows changed after the extract mark, and rows without change time extracted after the last run."""
-    if changed is None:
-        return landing
-    undated = F.col("_updated_at").isNull()
-    if run is not None:
-        undated &= F.col("extracted_at") > F.lit(run)
-    return landing.where((F.col("_updated_at") > F.lit(changed)) | undated)
+def landing_since(landing: DataFrame, arrival: datetime | None) -> DataFrame:
+    """Customer rows extracted after the last ones that bronze took."""
+    return landing if arrival is None else landing.where(F.col("extracted_at") > F.lit(arrival))
 
 
 def run_log(written: dict[str, DataFrame], published: bool, run_ts: datetime) -> DataFrame:
