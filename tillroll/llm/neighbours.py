@@ -207,9 +207,9 @@ def nearest(vectors: DataFrame, every: int, k: int = 20) -> DataFrame:
 
 def drawn(vectors: DataFrame, rows: int, most: int, seed: int) -> DataFrame:
     """At most ``most`` of about ``rows`` vectors, by a hash of their id; nearly as many pass the bound on the hash as are taken."""
-    share = min(1.0, (1.1 * most + 100) / max(rows, 1))
+    highest = -2**63 + (2**64 - 1) * min(rows, most + most // 10 + 100) // rows
     place = F.xxhash64(F.lit(seed), "vec_id")
-    return vectors.where(place <= int((2 * share - 1) * (2**63 - 1))).orderBy(place, "vec_id").limit(most)
+    return vectors.where(place <= F.lit(highest)).orderBy(place, "vec_id").limit(most)
 
 
 def _probes(stored: DataFrame, asked: DataFrame, index: Index, k: int) -> int:
