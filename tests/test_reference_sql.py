@@ -10,6 +10,7 @@ from tillroll.plans import customer_sql as CS
 from tillroll.plans import sql as S
 from tillroll.sources import campaign, extract
 from tillroll.sources import sql as SS
+from tillroll.streaming import feeds
 
 CASES = [
     (bronze.bronze_customer_upsert, S.BRONZE_CUSTOMER_UPSERT),
@@ -58,6 +59,7 @@ CASES = [
     (quality.gold_check_failures, CS.GOLD_CHECK_FAILURES),
     (buyers.order_customer_as_of, CS.ORDER_CUSTOMER_AS_OF),
     (buyers.customer_cohort_value, CS.CUSTOMER_COHORT_VALUE),
+    (feeds.stream_daily_sales, CS.DAILY_SALES),
     (buyers.customer_segment_moves, CS.CUSTOMER_SEGMENT_MOVES),
 ]
 

@@ -75,3 +75,8 @@ GOLD_CHECK_FAILURES = MODELS_CTE + f", fact AS ({FCT_ORDERS}) " + "\nUNION ALL\n
     f"SELECT 'dim_customers', 'country', 'accepted_values', customer_id, country FROM dim_customers WHERE country NOT IN {_COUNTRIES}",
     "SELECT 'fct_orders', 'customer_id', 'relationships', order_id, CAST(customer_id AS VARCHAR) FROM fact "
     "WHERE customer_id NOT IN (SELECT customer_id FROM dim_customers)"])
+
+DAILY_SALES = MODELS_CTE + """
+SELECT o.order_date, c.country AS customer_country, count(*) AS order_count,
+       CAST(sum(order_amount - discount_amount + tax_amount + shipping_cost) AS DECIMAL(23,2)) AS revenue
+FROM stg_orders o JOIN dim_customers c ON o.customer_id = c.customer_id GROUP BY ALL"""

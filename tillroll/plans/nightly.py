@@ -114,13 +114,18 @@ def merge_changes(lake: Lake, landing: DataFrame, run_ts: datetime, snapshot: Da
     return lake.replace(CUSTOMERS, merged.select(*CUSTOMER_COLUMNS, "_merged_at", "_deleted"), scope)
 
 
+def fold_orders(lake: Lake, changes: DataFrame) -> Change:
+    """Add order changes to the stored state of each order, reading and writing only what they touch."""
+    rows = changes.select(*ORDER_COLUMNS).withColumn("_first_load", F.col("_loaded_at"))
+    return _fold(lake, ORDERS, rows, ORDER_VERSION_ORDER, extra_aggs=[F.min("_first_load").alias("_first_load")])
+
+
 def update_bronze(lake: Lake, new: Arrivals, run_ts: datetime) -> dict[str, Change]:
     """Merge what arrived into bronze customers, orders, lines and products."""
     audit = ("_loaded_at", "_updated_at")
     done = [
         merge_changes(lake, new.customers, run_ts, new.snapshot),
-        _fold(lake, ORDERS, new.orders.select(*ORDER_COLUMNS).withColumn("_first_load", F.col("_loaded_at")), ORDER_VERSION_ORDER,
-              extra_aggs=[F.min("_first_load").alias("_first_load")]),
+        fold_orders(lake, new.orders),
         _fold(lake, LINES, new.lines.select(*LINES.keys, *LINE_FIELDS, *audit), audit[::-1]),
         _fold(lake, PRODUCTS, new.products.select(*PRODUCTS.keys, *PRODUCT_FIELDS, *audit), audit[::-1]),
     ]

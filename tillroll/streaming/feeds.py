@@ -11,16 +11,21 @@ late change must still win when it is the newest version.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.bronze import (BRONZE_CUSTOMERS, BRONZE_ORDERS, CUSTOMER_COLUMNS, ORDER_COLUMNS,
                                    fold_customer_changes, fold_order_changes, folded_orders, merge_customers,
                                    stamp_audit, with_merge_column)
+from tillroll.plans.marts import order_values
+from tillroll.plans.nightly import ORDERS, fold_orders, keys
+from tillroll.plans.staging import Staged, stage_orders
 from tillroll.session import fresh_folder, prepare, run_clock
 from tillroll.sources.campaign import append_campaign_lines
+from tillroll.sources.lake import Keyed, Lake
 from tillroll.sources.store import TableStore
 from tillroll.sources.tables import CAMPAIGN_LINES, CUSTOMER_LANDING, ORDER_LANDING, Sources, read_source
 
@@ -67,6 +72,59 @@ def campaign_files_batch(spark: SparkSession, root: str):
     return apply
 
 
+ORDER_SALES = Keyed("order_sales", ("order_id",), "order_id")
+DAILY_SALES = Keyed("daily_sales", ("order_date", "customer_country"), "order_date")
+
+
+def daily_sales_batch(spark: SparkSession, root: str, staged_customers: DataFrame, run_ts: datetime):
+    """Batch function: bring daily sales up to date with one batch of order changes.
+
+    The stored amounts of the changed orders are replaced, and then the days on
+    which one of them was or is dated are added up anew. A repeated batch finds nothing changed.
+    """
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lake = Lake(spark, root)
+        orders = lake.keep(keys(fold_orders(lake, batch).rows, "order_id"), "orders")
+        changed = lake.read(ORDERS.name).join(orders, "order_id", "left_semi")
+        sales = order_values(stage_orders(changed, staged_customers, run_ts), staged_customers)
+        sales = lake.replace(ORDER_SALES, sales.select("order_id", "order_date", "customer_country", "total_order_value"), orders)
+        days = lake.keep(keys(sales.rows, "order_date"), "days")
+        totals = lake.read(ORDER_SALES.name).join(days, "order_date", "left_semi").groupBy(*DAILY_SALES.keys).agg(
+            F.count("*").alias("order_count"), F.sum("total_order_value").cast("decimal(23,2)").alias("revenue"))
+        lake.replace(DAILY_SALES, totals, days)
+        lake.commit()
+    return apply
+
+
+def landed_file_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """The lines of text files as they land in a folder, with the file's path, its modification time and line numbers.
+
+    A file is read as one value, since its lines are numbered; campaign files are far smaller than the 2 GB that a value holds.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    files = reader.load(folder).select(F.col("_metadata.file_path").alias("file_name"),
+                                       F.col("_metadata.file_modification_time").alias("file_modified_at"), "value")
+    lines = files.select("file_name", "file_modified_at", F.posexplode(F.split("value", "\n")).alias("place", "line"))
+    return lines.select("file_name", "file_modified_at", (F.col("place") + 1).alias("line_no"), "line")
+
+
+def ingest_landed_files(spark: SparkSession, folder: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Load the campaign files that landed since the last call, each once, and return the whole campaign table."""
+    run_stream(landed_file_lines(spark, folder, max_files), campaign_files_batch(spark, root), f"{root}/_stream").awaitTermination()
+    return spark.read.parquet(f"{root}/campaigns")
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily sales per customer country, kept current from the stream of order changes."""
+    prepare(spark)
+    root, run_ts = fresh_folder(spark, "daily_sales_stream"), run_clock(spark).run_ts
+    customers = TableStore(spark, f"{root}/customers").publish("stg_customers", Staged(spark, source_dir, run_ts).stg_customers)
+    run_stream(stream_table(spark, source_dir, ORDER_LANDING), daily_sales_batch(spark, root, customers, run_ts), f"{root}/_stream").awaitTermination()
+    return Lake(spark, root).read(DAILY_SALES.name)
+
+
 def stream_customer_cdc_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Apply the customer change stream to bronze customers in micro-batches, idempotently."""
     prepare(spark)
