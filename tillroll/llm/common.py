@@ -49,6 +49,12 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Documents whose ``doc_id`` is (``left_semi``) or is not (``left_anti``) in a written table of ids, whatever their other columns are called."""
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
+    return rows.join(small_side(ids.toDF("id")), F.col("row.doc_id") == F.col("id"), how).select("row.*")
+
+
 # Lower-cases A-Z and turns other ASCII characters, but for letters and digits, into spaces.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
               for b in range(256))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_table, small_side, written
+from tillroll.llm.common import by_id, read_table, small_side, written
 
 WINDOW = 5
 LEAST_PLAIN = 3
@@ -196,8 +196,7 @@ def _slots(documents: DataFrame, items: DataFrame, found: DataFrame, key: str) -
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no benchmark item."""
-    gone = written(leaks(documents, benchmark).select(F.col("doc_id").alias("_gone")).distinct(), "decontaminate-gone")
-    return documents.join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
+    return by_id(documents, written(leaks(documents, benchmark).select("doc_id").distinct(), "decontaminate-gone"), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import WORD, fixed_rows, read_table, row_hash, small_side, written
@@ -148,31 +148,48 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
                         F.xxhash64("_draw", F.lit(seed + 1)).alias("mix_order"))
 
 
+def _chosen(blocks: pd.DataFrame) -> pd.DataFrame:
+    """How often each block of a source is drawn whole, and the words left for the one that is drawn in part.
+
+    Blocks that fit into the rest of the target are taken in order; one that a very long document makes too
+    large is passed over for later ones. The smallest block left out then gives single documents.
+    """
+    blocks = blocks.sort_values("_block")
+    words, size, target = blocks["_words"].to_numpy(float), blocks["source_size"].iloc[0], blocks["target"].iloc[0]
+    passes = int(target // size) if size else 0
+    left = target - passes * size
+    whole, part = np.full(len(blocks), passes), np.zeros(len(blocks))
+    if left > 0.5:
+        for i, n in enumerate(words):
+            if n <= left + 0.5:
+                whole[i] += 1
+                left -= n
+        out = np.flatnonzero(whole == passes)
+        if len(out) and left > 0.5:
+            part[out[words[out].argmin()]] = left
+    return pd.DataFrame({"_mix": blocks["_mix"], "_block": blocks["_block"], "_nth": np.arange(len(blocks)), "_n": len(blocks),
+                         "_whole": whole, "_left": part, "_draws": whole + (part > 0)})
+
+
 def _blocks(light: DataFrame) -> DataFrame:
-    """How often each block is drawn whole, how many words are left for the block where a source's target ends, and the block's place."""
-    order = Window.partitionBy("_mix").orderBy("_block")
+    """The chosen blocks of all sources, from one row of sums for each block."""
     sums = light.groupBy("_mix", "_block", "source_size", "target").agg(F.sum("size").alias("_words"))
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
-    start = F.col("_end") - F.col("_words")
-    whole = (F.col("_end") <= F.col("_rest")).cast("int")
-    return (sums.withColumn("_end", F.sum("_words").over(order)).withColumn("_nth", F.row_number().over(order) - 1)
-            .withColumn("_n", F.count("*").over(Window.partitionBy("_mix"))).withColumn("_passes", passes)
-            .withColumn("_rest", F.col("target") - F.col("_passes") * F.col("source_size"))
-            .withColumn("_left", F.when((start < F.col("_rest")) & (F.col("_end") > F.col("_rest")), F.col("_rest") - start).otherwise(0.0))
-            .withColumn("_whole", F.col("_passes") + F.when(F.col("source_size") > 0, whole).otherwise(0))
-            .withColumn("_draws", F.col("_whole") + (F.col("_left") > 0).cast("int"))
-            .select("_mix", "_block", "_nth", "_n", "_whole", "_left", "_draws"))
+    return sums.groupBy("_mix").applyInPandas(_chosen, "_mix int, _block int, _nth long, _n long, _whole int, _left double, _draws int")
 
 
 def mixed(documents: DataFrame, **settings) -> DataFrame:
     """The mix itself: a row for each copy of a document, with the columns of ``documents``, shuffled within its shard."""
-    taken = mix(documents.withColumn("size", words(F.col("text"))), **settings)
-    copies = taken.select(*documents.columns, F.explode("mix_shards").alias("_shard"), "mix_order")
-    return (copies.repartition("_shard").sortWithinPartitions("_shard", "mix_order").select(*documents.columns))
+    source, key = settings.get("source", "source"), settings.get("key", "doc_id")
+    # The caller's columns travel as one, so that their names clash with none made here.
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(source).alias("source"),
+                              F.col(key).alias("doc_id"), words(F.col("text")).alias("size"))
+    taken = mix(packed, **settings | {"source": "source", "key": "doc_id"})
+    copies = taken.select("row", F.explode("mix_shards").alias("shard"), "mix_order")
+    return copies.repartition("shard").sortWithinPartitions("shard", "mix_order").select("row.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document of the corpus the mix takes."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source", words(F.col("text")).alias("size"))
     taken = mix(written(documents, "mixing-documents"))
-    return taken.select("doc_id", "size", "source_size", "target", (F.size("mix_shards") * F.col("size")).alias("taken"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.size("mix_shards") * F.col("size")).alias("taken"), "mix_shards")

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_table, small_side, written
+from tillroll.llm.common import by_id, read_table, small_side, written
 
 SHINGLE = 4
 PERMUTATIONS = 65
@@ -253,15 +253,12 @@ def _between_others(documents: DataFrame, members: DataFrame, roots: DataFrame)
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest id, of repeated rows one."""
     result = near_duplicates(documents)
-    dropped = written(result.where(~F.col("kept")).select(F.col("doc_id").alias("_gone")).distinct(), "neardup-dropped")
-    repeated = written(documents.where("doc_id is not null").groupBy(F.col("doc_id").alias("_again")).count()
-                       .where("count > 1").select("_again"), "neardup-repeated")
-    kept = documents.join(small_side(dropped), F.col("doc_id") == F.col("_gone"), "left_anti")
+    kept = by_id(documents, written(result.where(~F.col("kept")).select("doc_id").distinct(), "neardup-dropped"), "left_anti")
+    ids = documents.select("doc_id").where("doc_id is not null")
+    repeated = written(ids.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "neardup-repeated")
     if repeated.isEmpty():
         return kept
-    again: Column = F.col("doc_id") == F.col("_again")
-    return (kept.join(small_side(repeated), again, "left_anti")
-            .union(kept.join(small_side(repeated), again, "left_semi").dropDuplicates(["doc_id", "text"])))
+    return by_id(kept, repeated, "left_anti").union(by_id(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
