@@ -7,18 +7,15 @@ and returns the columns of the documents; the last adds the shard.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm import decontaminate, mixing, neardup, sharding, toxicity
-from tillroll.llm.common import read_table, small_side, written
+from tillroll.llm.common import by_id, read_table, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the compression-distance classifier finds toxic; rows without id stay."""
     scores = toxicity.score(docs, toxicity.fit_on(docs, read_table(spark, sf_dir, "labels")))
-    gone = written(scores.where("predicted = 1 and doc_id is not null").select(F.col("doc_id").alias("_gone")).distinct(),
-                   "toxic-documents")
-    return docs.join(small_side(gone), F.col("doc_id") == F.col("_gone"), "left_anti")
+    return by_id(docs, written(scores.where("predicted = 1 and doc_id is not null").select("doc_id").distinct(), "toxic-documents"), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
