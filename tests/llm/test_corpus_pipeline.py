@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import decontaminate, mixing, neardup, pii
+from tillroll.llm import decontaminate, mixing, neardup, pii, warc
 
 
 def test_names_of_other_columns_do_not_matter(spark):
@@ -45,3 +45,13 @@ def test_the_pipeline_keeps_clean_documents_and_drops_the_rest(spark, data_root)
     assert shards.columns[:len(documents.columns)] == documents.columns
     ids = np.array([r[0] for r in shards.select("doc_id").collect()])
     assert len(np.unique(ids)) > 0.3 * documents.count() and np.unique(ids, return_counts=True)[1].max() <= 2
+
+
+def test_archives_are_read_from_folders_with_any_name_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "TASK_BYTES", 200_000)
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("http://x.example/").alias("url"),
+                                     F.concat(F.lit("<p>"), F.repeat(F.col("id").cast("string"), 60)).alias("html"))
+    folder = f"file://{tmp_path}/a folder +1%"
+    warc.write_archives(pages, folder)
+    read = warc.read_archives(spark, folder)
+    assert read.count() == 3000 and read.select(F.spark_partition_id()).distinct().count() > 1

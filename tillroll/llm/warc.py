@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,11 @@ _RECORD = ("path string, length long, start long, body long, next long, record_t
            "payload_bytes long, payload_digest string")
 
 
+TASK_BYTES = 32_000_000
+"""Bytes of archives that a task reads, about; more if that would take over MOST_TASKS tasks."""
+MOST_TASKS = 20_000
+
+
 def records(pages: DataFrame) -> DataFrame:
     """``record``, the text of a WARC record without its end, for each page; a null html is an empty payload.
 
@@ -66,10 +72,18 @@ def write_archives(pages: DataFrame, path: str) -> None:
     records(pages).write.option("lineSep", END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
+SCHEMES = {"s3a": "s3", "s3n": "s3", "gcs": "gs", "wasb": "abfs", "wasbs": "abfss"}
+"""Names that Spark's file systems have for storage which Arrow knows by another."""
+
+
 def _opened(path: str):
+    if path.startswith("dbfs:/"):
+        path = "/dbfs/" + path[6:].lstrip("/")
     if "://" not in path:
         path = re.sub(r"^(file:)?/+", "file:///", path)
-    system, name = fs.FileSystem.from_uri(path)
+    scheme, rest = path.split("://", 1)
+    # Spark gives some addresses with spaces in them, others escaped.
+    system, name = fs.FileSystem.from_uri(f"{SCHEMES.get(scheme, scheme)}://{quote(unquote(rest), safe='/@:')}")
     return system.open_input_file(name)
 
 
@@ -173,10 +187,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
     ranges = files.select("path", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(RANGE_BYTES).cast("long"))).alias("start"), "length")
-    found = ranges.repartition("path", "start").mapInPandas(_candidates, _RECORD)
+    # Spark merges partitions by the size of their rows; these are tiny and stand for the bytes to read, so their number is set.
+    bytes_ = files.agg(F.sum("length")).first()[0] or 0
+    tasks = min(MOST_TASKS, bytes_ // TASK_BYTES + 1)
+    found = ranges.repartition(tasks, "path", "start").mapInPandas(_candidates, _RECORD)
     chained = found.groupBy("path").applyInPandas(_chained, _RECORD)
     near = F.floor(F.col("start") / RANGE_BYTES)
-    pages = (chained.repartition("path", near).sortWithinPartitions("path", "start")
+    pages = (chained.repartition(tasks, "path", near).sortWithinPartitions("path", "start")
              .mapInPandas(_checked, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string"))
     return pages.withColumns({name: F.col(name).try_cast("long") for name in ("page_id", "refers_to")})
 
