@@ -256,3 +256,22 @@ def test_forest_removes_false_positives(spark):
     got = secrets.scan(docs, findings).where("doc_id < 50").collect()
     assert len(got) == 50 and np.mean([r["is_secret"] == bool(r["doc_id"] % 2) for r in got]) > 0.95
     assert all(r["is_secret"] for r in secrets.scan(docs, findings.limit(0)).collect())
+
+
+def test_assigned_values_are_candidates_with_their_names(spark):
+    # All keys and passwords are made up.
+    key, padded = "Zk3vQ9" * 5, "QmFzZTY0" * 3 + "=="
+    texts = [f"run API_KEY={key} now", 'password: "hunter2secret"', f'"service_secret_access_key": "{key}"', f"SERVICE_SECRET_ACCESS_KEY='{key}'", f"see {padded}, there",
+             "the password is short: abcdefgh", "pwd=short", f"a={'x' * 300_000}=b", "password=" + "y=" * 100_000]
+    rows = secrets.candidates(_docs(spark, [*texts, *ODD])).orderBy("doc_id", "nth").collect()
+    found = [[(r["candidate"], r["before"][-12:]) for r in rows if r["doc_id"] == i] for i in range(len(texts))]
+    assert found[0] == [(key, "run API_KEY=")] and found[1] == [("hunter2secret", 'password: "')]
+    assert found[2][-1] == (key, 'ess_key": "'.rjust(12, "c")) and found[3] == [(key, "CCESS_KEY='".rjust(12, "A"))]
+    assert [c for c, _ in found[4]] == [padded] and found[5] == found[6] == found[7] == [] and len(found[8]) == 1
+
+
+def test_dictionary_words_cover_joined_names(spark):
+    docs = _docs(spark, ["the user name of every table", "a user has one name and a table", *ODD])
+    found = spark.createDataFrame([("userNameTable",), ("user_name",), ("user_name",), ("x9Kq_Zr7",)], "candidate string")
+    got = {r["candidate"]: r["_covered"] for r in secrets.covered(found, secrets.dictionary(docs)).collect()}
+    assert got == {"userNameTable": 1.0, "user_name": pytest.approx(8 / 9), "x9Kq_Zr7": 0.0}

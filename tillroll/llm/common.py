@@ -49,6 +49,14 @@ def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= most else df
 
 
+def hash_bound(rows: int, most: int) -> int:
+    """The 64-bit hash below which about twice ``most`` of so many rows lie, or all of them.
+
+    Sorting only those to take ``most`` keeps the others away from the task that sorts.
+    """
+    return -2**63 + (2**64 - 1) * min(rows, 2 * most) // max(rows, 1)
+
+
 def by_id(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Documents whose ``doc_id`` is (``left_semi``) or is not (``left_anti``) in a written table of ids, whatever their other columns are called."""
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
