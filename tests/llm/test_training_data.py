@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -275,3 +276,48 @@ def test_dictionary_words_cover_joined_names(spark):
     found = spark.createDataFrame([("userNameTable",), ("user_name",), ("user_name",), ("x9Kq_Zr7",)], "candidate string")
     got = {r["candidate"]: r["_covered"] for r in secrets.covered(found, secrets.dictionary(docs)).collect()}
     assert got == {"userNameTable": 1.0, "user_name": pytest.approx(8 / 9), "x9Kq_Zr7": 0.0}
+
+
+def test_strict_personal_data_equals_plain_patterns():
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, text):
+        digits = [int(c) for c in text if c in "0123456789"]
+        doubled = [d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits[::-1])]
+        return {"email": True, "ip": kind != "ip" or all(int(p) <= 255 for p in text.split(".")), "phone": 9 <= len(digits) <= 15,
+                "card": 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0}[kind]
+
+    random = np.random.default_rng(8)
+    for alphabet in ("a1.@-+ ", "0123456789 -", "12.. ", "+12(). -"):
+        for _ in range(1500):
+            text = "".join(random.choice(list(alphabet), 40))
+            plain = {(m.start(), m.end(), kind) for kind, p in kinds.items() for m in re.finditer(p, text) if valid(kind, m[0])}
+            assert set(pii.pattern_spans(text)) == plain, text
+
+
+def test_labels_come_from_whole_texts(spark):
+    # The address is made up.
+    far = "word " * 20_000 + "write to nobody@example.org today"
+    assert pii.labelled_chains(far) == [("nobody@example.org", "email:0:18")]
+    rows = {tuple(r) for r in pii.pattern_labels(_docs(spark, [far, far, "1 " * 50, *ODD])).collect()}
+    assert ("nobody@example.org", "email:0:18") in rows and {len(t.split()) for t, _ in rows} == {1, 32, 18}
+
+
+def test_license_matches_equal_a_search_of_every_block():
+    random = np.random.default_rng(9)
+    frequency = {w.encode(): int(n) for w, n in zip(WORDS, random.integers(0, 50, len(WORDS)))}
+    texts = [" ".join(random.choice(WORDS[:30], n)) for n in (3, 6, 12, 12)]
+    templates = [licenses.Template(f"t{i}", t, frequency) for i, t in enumerate(texts)]
+    index, matches = licenses.prefix_index(templates), 0
+    for _ in range(400):
+        quote = [w for w in texts[random.integers(4)].split() if random.random() < 0.9]
+        words = [w.encode() for w in [*random.choice(WORDS[:60], random.integers(0, 20)), *quote, *random.choice(WORDS[:60], 9)]]
+        plain = {}
+        for t in templates:
+            best = max(len(set(words[i:i + t.block]) & set(t.words)) for i in range(len(words))) / len(t.words)
+            if best >= licenses.CONTAINMENT:
+                plain[t.label] = best
+        assert licenses.quoted(words, set(words), index) == plain
+        matches += len(plain)
+    assert matches > 100

@@ -2,8 +2,9 @@
 
 A template matches where a block of a text holds at least 80 % of its distinct
 words. Template words are ordered by how many documents hold them. A block that
-misses the rarest words of a template can't reach the threshold, so only
-blocks around such a word are compared (prefix filter), only in texts that are
+misses the rarest words of a template can't reach the threshold, so an index of
+these words joins each text with the templates it may quote, and only blocks
+around such a word are compared (prefix filter), only in texts that are
 long enough (length filter), and only while the words that are still to come
 can reach the threshold (positional filter). No matching block is lost.
 """
@@ -11,8 +12,8 @@ can reach the threshold (positional filter). No matching block is lost.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,13 +30,19 @@ PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 TEMPLATES = (
     ("apache", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License"),
     ("apache", "Licensed under the Apache License, Version 2.0"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license to use, reproduce, display, distribute, execute, and transmit the Software"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("bsd", "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc0", "To the extent possible under law, the author has dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
 )
 
 
@@ -84,9 +91,28 @@ class Template:
         return most / len(self.words) if most >= self.needed else 0.0
 
 
-def word_frequency(documents: DataFrame) -> dict[bytes, int]:
+def prefix_index(templates: list[Template]) -> dict[bytes, list[Template]]:
+    """The templates that have a word in their prefix."""
+    index = defaultdict(list)
+    for template in templates:
+        for word in template.prefix:
+            index[word].append(template)
+    return dict(index)
+
+
+def quoted(words: list[bytes], distinct: set[bytes], index: dict[bytes, list[Template]]) -> dict[str, float]:
+    """The labels of matching templates with their largest containment."""
+    found: dict[str, float] = {}
+    for template in {t for word in distinct.intersection(index) for t in index[word]}:
+        share = template.best(words, distinct)
+        if share:
+            found[template.label] = max(share, found.get(template.label, 0.0))
+    return found
+
+
+def word_frequency(documents: DataFrame, templates: Sequence[tuple[str, str]]) -> dict[bytes, int]:
     """How many documents hold each template word; the template vocabulary bounds what is gathered."""
-    vocabulary = frozenset(w for _, text in TEMPLATES for w in folded_words(text))
+    vocabulary = frozenset(w for _, text in templates for w in folded_words(text))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter = Counter()
@@ -113,15 +139,16 @@ def _places(words: list[bytes]) -> list[tuple[int, str]]:
     return found
 
 
-def scan(documents: DataFrame) -> DataFrame:
+def scan(documents: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """The licenses that each row's whole text names or quotes; a null text is empty.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` tell of the
     phrases, ``labels`` of phrases and templates. ``score`` is 1 with a phrase,
     else the largest containment of a template that matches, else 0.
+    ``templates`` are labels and texts, whole licenses or parts of them.
     """
-    frequency = word_frequency(documents)
-    templates = [Template(label, text, frequency) for label, text in TEMPLATES]
+    frequency = word_frequency(documents, templates)
+    index = prefix_index([Template(label, text, frequency) for label, text in templates if folded_words(text)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,10 +158,9 @@ def scan(documents: DataFrame) -> DataFrame:
                 distinct = set(words)
                 places = [] if distinct.isdisjoint((b"license", b"cc")) else _places(words)
                 starts, base = [p for p, _ in places], {label for _, label in places}
-                best = [(t.label, t.best(words, distinct)) for t in templates]
-                more = {label for label, share in best if share}
+                more = quoted(words, distinct, index)
                 rows.append((len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
-                             ",".join(sorted(base | more)), 1.0 if base else max(share for _, share in best)))
+                             ",".join(sorted(base | more.keys())), 1.0 if base else max(more.values(), default=0.0)))
             frame = pd.DataFrame(rows, columns=["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"])
             yield frame.astype({"first_word": "Int64", "last_word": "Int64"}).assign(doc_id=batch["doc_id"].values)
 

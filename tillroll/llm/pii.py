@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,13 +24,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import read_table
+from tillroll.llm.common import hash_bound, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 LABELLED_TEXTS = 2000
-"""Texts that a labelled table made by ``pattern_labels`` holds, at most."""
-LABELLED_CHARS = 20_000
-"""Characters of each labelled text; whole texts are searched."""
+"""Texts that ``pattern_labels`` looks at, twice as many at most by chance."""
+LABELLED_CHAINS = 20_000
+"""Runs of words that a labelled table made by ``pattern_labels`` holds, at most."""
+CHAIN_WORDS = 32
+"""Words of a run that are learnt from together; longer runs are split. Whole runs are decoded."""
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -105,15 +108,15 @@ def _chains(text: str) -> list[list[tuple[int, int]]]:
 
 def shape(word: str) -> str:
     """Letters, digits and the lengths of digit runs: ``(017)`` is ``(3)``, ``Ab-12`` is ``a-2``."""
-    out = re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), re.sub(r"[^\W0-9]+", "a", word[:80]))
-    return out.rstrip(".,;:!?")[:24]
+    out = re.sub(r"[0-9]+", lambda m: str(min(len(m[0]), 9)), re.sub(r"[^\W0-9]+", "a", word))
+    return out.rstrip(".,;:!?")
 
 
 def _features(text: str, chain: list[tuple[int, int]]) -> list[list[str]]:
     shapes = [shape(text[a:b]) for a, b in chain]
     around = ["^", *shapes, "$"]
     return [[f"s={s}", f"p={around[i]}", f"n={around[i + 2]}", f"k={re.sub('[1-9]', '0', s)}",
-             f"d={min(20, sum(c.isdigit() for c in text[a:b][:80]))}"]
+             f"d={min(20, sum(c.isdigit() for c in text[a:b]))}"]
             for i, (s, (a, b)) in enumerate(zip(shapes, chain))]
 
 
@@ -208,9 +211,9 @@ def fit(labelled: list[tuple[str, list[Span]]]) -> Model:
     chains, labels = [], []
     for text, spans in labelled:
         for chain in _chains(text):
-            for i in range(0, len(chain), 32):
-                chains.append(_features(text, chain[i:i + 32]))
-                labels.append(_labels(chain[i:i + 32], spans))
+            for i in range(0, len(chain), CHAIN_WORDS):
+                chains.append(_features(text, chain[i:i + CHAIN_WORDS]))
+                labels.append(_labels(chain[i:i + CHAIN_WORDS], spans))
     return train(chains, labels)
 
 
@@ -244,19 +247,29 @@ def _joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1])))
 
 
+def labelled_chains(text: str) -> list[tuple[str, str]]:
+    """The runs of words with digits or ``@`` of a whole text, each with the strict spans in it."""
+    parts = [chain[i:i + CHAIN_WORDS] for chain in _chains(text) for i in range(0, len(chain), CHAIN_WORDS)]
+    ends, own = [part[-1][1] for part in parts], [[] for _ in parts]
+    for start, end, kind in pattern_spans(text):
+        i = bisect_right(ends, start)
+        while i < len(parts) and parts[i][0][0] < end:
+            first = parts[i][0][0]
+            own[i].append((max(start, first) - first, min(end, ends[i]) - first, kind))
+            i += 1
+    return [(text[part[0][0]:end], _joined(spans)) for part, end, spans in zip(parts, ends, own)]
+
+
 def pattern_labels(documents: DataFrame) -> DataFrame:
-    """A small labelled table where none exists: texts with digits or ``@`` and their strict spans, drawn by a hash."""
+    """A small labelled table where none exists: runs of words from whole texts with their strict spans, drawn by a hash."""
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"text": batch["text"], "spans": [_joined(pattern_spans(t)) for t in batch["text"]]})
-
-    texts = (documents.select(F.substring("text", 1, LABELLED_CHARS).alias("text")).where(F.col("text").rlike("[0-9@]"))
-             .withColumn("_draw", F.xxhash64("text")))
-    # Sorting all texts would send LABELLED_TEXTS of every partition to one task; below this hash lie about twice as many in all.
-    n = texts.count()
-    highest = -2**63 + (2**64 - 1) * min(n, 2 * LABELLED_TEXTS) // max(n, 1)
-    rows = texts.where(F.col("_draw") <= F.lit(highest)).distinct().orderBy("_draw").limit(LABELLED_TEXTS)
-    return rows.select("text").mapInPandas(label, "text string, spans string")
+            for text in batch["text"]:
+                yield pd.DataFrame(labelled_chains(text), columns=["text", "spans"], dtype=str)
+
+    texts = documents.select("text").where(F.col("text").rlike("[0-9@]"))
+    drawn = texts.where(F.xxhash64("text") <= F.lit(hash_bound(texts.count(), LABELLED_TEXTS))).distinct()
+    return drawn.mapInPandas(label, "text string, spans string").distinct().orderBy(F.xxhash64("text"), "text", "spans").limit(LABELLED_CHAINS)
 
 
 def search(documents: DataFrame, labelled: DataFrame) -> DataFrame:
