@@ -119,6 +119,16 @@ def test_toxicity_on_held_out_texts():
     assert (found == np.array(labels[800:])).mean() > 0.95
 
 
+def test_toxicity_is_learnt_from_very_long_texts(spark):
+    # The insult is invented.
+    ordinary = [_text(i, 60) + " w" * 60_000 for i in range(60)]
+    docs = _docs(spark, [t + " gromplish" * (i % 2) for i, t in enumerate(ordinary)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int")
+    model = toxicity.fit_on(docs, labels)
+    scores = model.score(model.scorer()([_text(99), _text(98) + " gromplish"]))
+    assert scores[0] < 0.5 < scores[1]
+
+
 def test_toxicity_of_odd_rows_and_without_labels(spark):
     docs = _docs(spark, ODD)
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")

@@ -29,9 +29,6 @@ from tillroll.llm.common import folded_words, read_table
 FIT_DOCS = 5000
 """Labelled documents of each class that a model is fitted on, at most."""
 
-FIT_CHARS = 100_000
-"""Longest text, in characters, that a model is fitted on, so that the sample fits in memory; every text is scored."""
-
 THRESHOLD = 0.7
 STRETCH = 4
 LEVEL = 3
@@ -236,12 +233,18 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
+def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Texts as their distinct words in order, which is all that a model is fitted on."""
+    for batch in batches:
+        yield batch.assign(text=[b" ".join(sorted(set(folded_words(t)))).decode() for t in batch["text"]])
+
+
 def fit_on(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit on a sample of the labelled documents, up to FIT_DOCS of each class.
 
-    Rows without text or label, texts longer than FIT_CHARS and held-out
-    documents are not learnt from.
-    The sample is drawn by a hash, so reruns agree.
+    Rows without text or label and held-out documents are not learnt from.
+    The sample is drawn by a hash, so reruns agree. Of each text, however long,
+    only the distinct words are gathered.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select(
         F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"), F.xxhash64("doc_id").alias("_draw"))
@@ -250,7 +253,8 @@ def fit_on(documents: DataFrame, labels: DataFrame) -> Model:
         part = known.where(F.col("_toxic") == value).orderBy("_draw", "_id").limit(FIT_DOCS)
         chosen = part if chosen is None else chosen.union(part)
     rows = (documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
-            .where(F.length("text") <= FIT_CHARS).select("_draw", "_toxic", "text").collect())
+            .where(F.col("text").isNotNull()).select("_draw", F.col("_toxic").cast("int").alias("_toxic"), "text")
+            .mapInPandas(_distinct_words, "_draw long, _toxic int, text string").collect())
     rows.sort(key=lambda r: (r["_draw"], r["text"]))
     return fit([r["text"] for r in rows], [r["_toxic"] for r in rows])
 
