@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck
-from tillroll.plans import bronze, buyers, changes, history, marts, metrics, publish, quality, staging, summary
+from tillroll.plans import (baskets, bronze, buyers, changes, history, households, marts, metrics, publish, quality, reconcile, staging,
+                            summary)
 from tillroll.plans import customer_sql as CS
 from tillroll.plans import sql as S
 from tillroll.sources import campaign, extract
@@ -61,6 +62,10 @@ CASES = [
     (buyers.customer_cohort_value, CS.CUSTOMER_COHORT_VALUE),
     (feeds.stream_daily_sales, CS.DAILY_SALES),
     (buyers.customer_segment_moves, CS.CUSTOMER_SEGMENT_MOVES),
+    (households.household_accounts, households.HOUSEHOLD_ACCOUNTS),
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER),
+    (reconcile.order_line_reconciliation, reconcile.ORDER_LINE_RECONCILIATION),
+    (reconcile.revenue_restatement, reconcile.REVENUE_RESTATEMENT),
 ]
 
 

@@ -65,12 +65,14 @@ bronze_customers AS (
     CASE WHEN is_insert OR is_update THEN {RUN_TS} END AS _merged_at
   FROM bc_j)"""
 
+ORDER_VERSIONS = f"""_updated_at DESC NULLS LAST, _loaded_at DESC NULLS LAST, status DESC NULLS LAST,
+      {_desc_text('customer_id', 'order_date', 'order_amount', 'tax_amount', 'shipping_cost',
+                  'discount_amount', 'item_count', 'status')}"""
+
 BRONZE_ORDERS_CTE = f"""
 bo_ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY
-      _updated_at DESC NULLS LAST, _loaded_at DESC NULLS LAST, status DESC NULLS LAST,
-      {_desc_text('customer_id', 'order_date', 'order_amount', 'tax_amount', 'shipping_cost',
-                  'discount_amount', 'item_count', 'status')}) AS rn,
+      {ORDER_VERSIONS}) AS rn,
     min(_loaded_at) OVER (PARTITION BY order_id) AS first_load
   FROM order_landing),
 bronze_orders AS (
