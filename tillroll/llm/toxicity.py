@@ -33,6 +33,9 @@ THRESHOLD = 0.7
 STRETCH = 4
 LEVEL = 3
 CACHED_WORDS = 400_000
+DICTIONARY = 65_536
+"""Bytes of each trained dictionary, at most."""
+
 
 def _stretched(text: bytes) -> bytes:
     """Each byte followed by the next ones: STRETCH bytes for one."""
@@ -204,9 +207,10 @@ def fit(texts: list[str | None], labels: list[int]) -> Model:
 
     passages = [(_passage(w), n) for w, n in _by_count(carriers, 6000)]
     ordinary = [_stretched(b" " + w + b" ") for w, n in _by_count(usual, 40_000) for _ in range(min(n, 3))]
-    usual_text = _trained(ordinary, 65_536)
-    # Toxic text has the ordinary words too; so a saving comes from toxic passages alone.
-    model = Model(usual_text + b"".join(p for p, _ in passages[::-1]), usual_text)
+    toxic = [p for p, n in passages for _ in range(min(n, 30))]
+    usual_text, toxic_text = _trained(ordinary, DICTIONARY), _trained(toxic, DICTIONARY)
+    # Toxic text has the ordinary words too, so its compressor gets both; a saving then comes from toxic passages alone.
+    model = Model(usual_text + toxic_text, usual_text)
     features = model.scorer()([texts[i] for i in halves[1]])
     return Model(model.toxic, model.ordinary, _logistic(features, y[halves[1]]))
 
