@@ -36,6 +36,7 @@ BRONZE_CUSTOMER_SCHEMA = T.StructType([
     T.StructField("_updated_at", T.TimestampType()),
     T.StructField("_operation", T.StringType()),
     T.StructField("_merged_at", T.TimestampType()),
+    T.StructField("load_date", T.DateType()),
 ])
 
 ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_amount", "tax_amount",
