@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import checks as C
 from tillroll.operators.checks import Rule
-from tillroll.operators.latest import latest_per_key
+from tillroll.operators.latest import latest_per_key, winner_struct
 from tillroll.operators.merge import at_or_after_mark, upsert_newer
 from tillroll.operators.running import next_version_time, sequence_and_running_sum
 from tillroll.plans.marts import order_fact, per_order_products
@@ -192,3 +192,20 @@ def test_freshness_boundary(spark):
     got = {r.table_name: r for r in stale_tables({"fresh": fresh, "stale": stale, "empty": empty}, RUN).collect()}
     assert set(got) == {"stale", "empty"}
     assert got["stale"].hours_since_update == 25 and got["empty"].last_update is None
+
+
+def test_a_merge_carries_each_column_once_and_ties_are_still_decided_as_text(spark):
+    df = spark.createDataFrame([(1, 5, 9, 1.5, "a"), (1, 5, 10, 2.5, "b")], "k long, at long, n long, x double, s string").withColumn(
+        "x", F.col("x").cast("decimal(10,2)"))
+    carried = df.select(winner_struct(df, ["k"], ["at"]).alias("w")).schema["w"].dataType.names
+    assert carried == ["at", "n", "x", "s"]
+    won = latest_per_key(df, ["k"], ["at"])
+    assert won.schema == df.schema and [tuple(r) for r in won.collect()] == [(1, 5, 9, Decimal("1.50"), "a")]
+
+
+def test_lines_are_shuffled_once_to_list_the_products_of_an_order(spark):
+    items = spark.createDataFrame([(1, 2, 7), (1, 1, 7), (1, 3, 9), (2, 1, None)], "order_id long, item_sequence int, product_id long")
+    goods = F.broadcast(spark.createDataFrame([(7, "Mug", "c"), (8, "Cup", "c")], "product_id long, product_name string, category string"))
+    out = per_order_products(items, goods)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(map(str, r)) for r in out.collect()} == {("1", "1", "['Mug', 'Mug']", "['c', 'c']"), ("2", "0", "[]", "[]")}

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.latest import latest_per_key, winner_struct
+from tillroll.operators.latest import latest_per_key, winner_struct, won_columns
 
 
 def upsert_newer(target: DataFrame, changes: DataFrame, keys: Sequence[str], fields: Sequence[str],
@@ -47,8 +47,8 @@ def upsert_newer(target: DataFrame, changes: DataFrame, keys: Sequence[str], fie
     if has_merged:
         t_cols.append(merged_col)
     tgt = target.select(*keys, *t_cols)
-    t_struct = winner_struct(tgt, keys, [version], payload=t_cols)
-    s_struct = winner_struct(changes, keys, change_order, payload=[*fields, version])
+    t_struct = winner_struct(tgt, keys, [version])
+    s_struct = winner_struct(changes, keys, change_order)
     # Union both sides with one struct column each, the other side null.
     t_side = tgt.select(*keys, t_struct.alias("_t"))
     s_side = changes.select(*keys, s_struct.alias("_s"))
@@ -57,9 +57,9 @@ def upsert_newer(target: DataFrame, changes: DataFrame, keys: Sequence[str], fie
     both = t_side.select(*keys, "_t", "_s").unionByName(s_side)
     reduced = both.groupBy(*keys).agg(F.max("_t").alias("_t"), F.max("_s").alias("_s"))
 
-    t, s = F.col("_t"), F.col("_s")
-    is_insert = t.isNull()
-    is_update = t.isNotNull() & s.isNotNull() & (s[version] > t[version])
+    t, s = won_columns(tgt, keys, F.col("_t")), won_columns(changes, keys, F.col("_s"))
+    is_insert = F.col("_t").isNull()
+    is_update = F.col("_t").isNotNull() & F.col("_s").isNotNull() & (s[version] > t[version])
     changed = is_insert | is_update
     out = [F.col(k) for k in keys]
     for c in [*fields, version]:

@@ -64,14 +64,13 @@ def _line_products(stg_items: DataFrame, dim_products: DataFrame) -> DataFrame:
 
 def per_order_products(stg_items: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Per order with lines: distinct matched products; matched names and categories by line order."""
-    lines = _line_products(stg_items, dim_products)
-    ordered = F.array_sort(F.collect_list(F.struct("item_sequence", "product_name", "category")))
-    agg = lines.groupBy("order_id").agg(
-        F.count_distinct("matched_product_id").alias("distinct_products"),
-        ordered.alias("_lines"),
-    )
-    return agg.select(
-        "order_id", "distinct_products",
+    # Lines meet by order before names are joined, so that only keys are shuffled.
+    keys = stg_items.select("order_id", "item_sequence", "product_id").repartition("order_id")
+    lines = _line_products(keys, dim_products)
+    ordered = F.array_sort(F.collect_list(F.struct("item_sequence", "product_name", "category", "matched_product_id")))
+    matched = F.array_compact(F.transform("_lines", lambda x: x["matched_product_id"]))
+    return lines.groupBy("order_id").agg(ordered.alias("_lines")).select(
+        "order_id", F.size(F.array_distinct(matched)).cast("bigint").alias("distinct_products"),
         F.array_compact(F.transform("_lines", lambda x: x["product_name"])).alias("product_names"),
         F.array_compact(F.transform("_lines", lambda x: x["category"])).alias("product_categories"),
     )
@@ -83,7 +82,10 @@ def order_fact(stg_orders: DataFrame, stg_items: DataFrame, dim_customers: DataF
     cust = dim_customers.select("customer_id", "first_name", "last_name", "email",
                                 F.col("country").alias("customer_country"))
     products = per_order_products(stg_items, dim_products)
-    o = (stg_orders.join(cust, "customer_id", "left").join(products, "order_id", "left"))
+    # Numbered before names and products are joined, so that these aren't shuffled by customer and day.
+    numbered = sequence_and_running_sum(stg_orders.drop("processed_at"), "customer_id", "order_date", ["order_id"], "order_amount",
+                                        "customer_order_sequence", "customer_cumulative_spend", "decimal(20,2)")
+    o = numbered.join(cust, "customer_id", "left").join(products, "order_id", "left")
     gross = F.col("order_amount")
     net = gross - F.col("discount_amount")
     o = o.select(
@@ -99,9 +101,8 @@ def order_fact(stg_orders: DataFrame, stg_items: DataFrame, dim_customers: DataF
         F.when(F.col("status") == COMPLETED, 1).otherwise(0).alias("is_completed_flag"),
         safe_ratio(gross, "item_count", 2, 12).alias("avg_item_price"),
         safe_ratio("discount_amount", gross, 4, 8).alias("discount_rate"),
+        "customer_order_sequence", "customer_cumulative_spend",
     )
-    o = sequence_and_running_sum(o, "customer_id", "order_date", ["order_id"], "gross_order_amount",
-                                 "customer_order_sequence", "customer_cumulative_spend", "decimal(20,2)")
     return o.select(*FACT_COLUMNS[:-2], F.lit(run_ts).alias("processed_at"),
                     F.lit(run_ts_text).alias("run_timestamp"))
 

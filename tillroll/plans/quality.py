@@ -320,8 +320,8 @@ def suite_tables(g: Gold, store: TableStore) -> dict[str, DataFrame]:
     src, run_ts = g.staged.src, g.clock.run_ts
     bronze_c = store.publish("bronze_customers", g.staged.bronze_customers)
     bronze_o = store.publish("bronze_orders", g.staged.bronze_orders)
-    stg_c = store.publish("stg_customers", stage_customers(bronze_c, run_ts, keep_loaded_at=True))
-    stg_o = store.publish("stg_orders", stage_orders(bronze_o, stg_c, run_ts))
+    stg_c = store.publish("stg_customers", stage_customers(bronze_c, run_ts, keep_loaded_at=True, current=True))
+    stg_o = store.publish("stg_orders", stage_orders(bronze_o, stg_c, run_ts, current=True))
     dim_c = dim_customers_from(stg_c, run_ts)
     dim_p = broadcast_if_bounded(dim_products_from(stage_products(src.products, run_ts)), g.products_bound)
     return {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import midnight_utc, period_start
 from tillroll.functions.money import add
-from tillroll.operators.latest import winner_struct
+from tillroll.operators.latest import winner_struct, won_columns
 from tillroll.plans.bronze import ORDER_COLUMNS, ORDER_VERSION_ORDER
 from tillroll.plans.marts import Gold
 from tillroll.plans.sql import MODELS_CTE, ORDER_VERSIONS
@@ -70,7 +70,7 @@ def order_values_at_close(changes: DataFrame, customers: DataFrame) -> DataFrame
     states = rows.groupBy("order_id", "month").agg(
         F.max(F.when(F.col("_loaded_at") <= close, version)).alias("reported"), F.max(version).alias("current"))
     sides = F.explode(F.create_map(F.lit("reported"), "reported", F.lit("current"), "current")).alias("side", "version")
-    staged = (states.select("order_id", "month", sides).select("order_id", "month", "side", "version.*")
+    staged = (states.select("order_id", "month", sides).select("order_id", "month", "side", *[value.alias(c) for c, value in won_columns(rows, ["order_id", "month"], F.col("version")).items()])
               .where(is_live_order() & (month == F.col("month")))
               .join(customers.select("customer_id"), "customer_id", "left_semi"))
     value = F.coalesce(add(F.col("order_amount") - F.col("discount_amount"), "tax_amount", "shipping_cost"), F.lit(0))

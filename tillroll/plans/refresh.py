@@ -57,8 +57,8 @@ def nightly_refresh(spark: SparkSession, src: Sources, root: str, clock: RunCloc
     bronze_o = lake.publish(BRONZE_ORDERS, order_state(src.order_landing))
 
     # Silver.
-    stg_c = lake.publish("stg_customers", stage_customers(bronze_c, run_ts, keep_loaded_at=True))
-    stg_o = lake.publish("stg_orders", stage_orders(bronze_o, stg_c, run_ts))
+    stg_c = lake.publish("stg_customers", stage_customers(bronze_c, run_ts, keep_loaded_at=True, current=True))
+    stg_o = lake.publish("stg_orders", stage_orders(bronze_o, stg_c, run_ts, current=True))
     stg_i = lake.publish("stg_order_items", stage_order_items(src.order_lines, run_ts))
     stg_p = lake.publish("stg_products", stage_products(src.products, run_ts))
 

@@ -36,14 +36,15 @@ def valid_customer(country_list=COUNTRIES):
             & F.col("country").isin(*country_list))
 
 
-def stage_customers(bronze: DataFrame, run_ts: datetime, keep_loaded_at: bool = False) -> DataFrame:
+def stage_customers(bronze: DataFrame, run_ts: datetime, keep_loaded_at: bool = False, current: bool = False) -> DataFrame:
     """Current bronze row per customer, kept if valid, then cleaned.
 
     ``keep_loaded_at`` appends the bronze ``_loaded_at``, which the customer
-    summary uses for customers without orders.
+    summary uses for customers without orders. ``current`` says that ``bronze``
+    holds one row per customer, as a merge leaves it, and none is to be picked.
     """
-    current = latest_per_key(bronze.select(*CUSTOMER_COLUMNS), ["customer_id"], ["_updated_at"])
-    kept = current.where(valid_customer())
+    rows = bronze.select(*CUSTOMER_COLUMNS)
+    kept = (rows if current else latest_per_key(rows, ["customer_id"], ["_updated_at"])).where(valid_customer())
     cols = [
         F.col("customer_id"),
         strip_spaces("first_name").alias("first_name"),
@@ -66,26 +67,26 @@ def is_live_order():
             & (F.col("order_amount") > 0))
 
 
-def stage_orders(orders: DataFrame, stg_customers: DataFrame, run_ts: datetime) -> DataFrame:
+def stage_orders(orders: DataFrame, stg_customers: DataFrame, run_ts: datetime, current: bool = False) -> DataFrame:
     """Current version per order, kept if live, positive and placed by a staged customer.
 
-    ``orders`` may be raw change rows or an already current-state table.
+    ``orders`` are raw change rows or, with ``current``, the state of each order.
     The customer test is a semi join, split by adaptive execution when one
     customer holds a large share of the orders.
     """
-    current = order_state(orders)
-    live = current.where(is_live_order())
+    live = (orders if current else order_state(orders)).where(is_live_order())
     staged = live.join(stg_customers.select("customer_id"), "customer_id", "left_semi")
     return staged.select(*STG_ORDER_COLUMNS[:-1], F.lit(run_ts).alias("processed_at"))
 
 
-def stage_order_items(lines: DataFrame, run_ts: datetime) -> DataFrame:
-    """One current row per (order_id, item_sequence); no value filter."""
+def stage_order_items(lines: DataFrame, run_ts: datetime, current: bool = False) -> DataFrame:
+    """One current row per (order_id, item_sequence); no value filter. ``current`` says that ``lines`` are that already."""
     cols = ["order_id", "item_sequence", "product_id", "quantity", "unit_price", "line_total",
             "_loaded_at", "_updated_at"]
-    current = latest_per_key(lines.select(*cols), ["order_id", "item_sequence"],
-                             ["_updated_at", "_loaded_at"])
-    return current.select(*STG_ITEM_COLUMNS[:-1], F.lit(run_ts).alias("processed_at"))
+    rows = lines.select(*cols)
+    if not current:
+        rows = latest_per_key(rows, ["order_id", "item_sequence"], ["_updated_at", "_loaded_at"])
+    return rows.select(*STG_ITEM_COLUMNS[:-1], F.lit(run_ts).alias("processed_at"))
 
 
 def stage_products(products: DataFrame, run_ts: datetime) -> DataFrame:
