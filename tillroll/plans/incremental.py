@@ -145,8 +145,9 @@ def incremental_fct_orders(spark: SparkSession, source_dir: str, cut: str = "202
     dim_p = broadcast_if_bounded(dim_products_from(stage_products(src.products, run1)), bound)
 
     # Run 1: everything loaded before the cut.
+    # Staged orders are written first, since the fact reads them more than once.
     stg_c1 = stage_customers(with_merge_column(src.customer_bronze), run1)
-    stg_o1 = stage_orders(orders_all.where(F.col("_loaded_at") < at), stg_c1, run1)
+    stg_o1 = store.publish("stg_orders", stage_orders(orders_all.where(F.col("_loaded_at") < at), stg_c1, run1))
     items1 = stage_order_items(lines_all.where(F.col("_loaded_at") < at), run1)
     fact1 = store.publish("fct_orders", order_fact(stg_o1, items1, dim_customers_from(stg_c1, run1), dim_p,
                                                    run1, run1.strftime("%Y-%m-%d %H:%M:%S")))
@@ -154,7 +155,7 @@ def incremental_fct_orders(spark: SparkSession, source_dir: str, cut: str = "202
     # Run 2: merge the landing extract, find affected customers, rebuild their rows.
     bronze2 = store.publish(BRONZE_CUSTOMERS, merge_customers(src.customer_bronze, src.customer_landing,
                                                               clock.run_ts))
-    stg_c2 = store.publish("stg_customers", stage_customers(bronze2, clock.run_ts))
+    stg_c2 = store.publish("stg_customers", stage_customers(bronze2, clock.run_ts, current=True))
     new_orders = orders_all.where(F.col("_loaded_at") >= at)
     new_lines = lines_all.where(F.col("_loaded_at") >= at)
     changed_orders = keys_of(new_orders, new_lines, key="order_id")
@@ -164,7 +165,7 @@ def incremental_fct_orders(spark: SparkSession, source_dir: str, cut: str = "202
     )
     affected = store.publish("affected_customers", affected)
     rows = orders_of(orders_all, affected)
-    stg_o2 = stage_orders(rows, stg_c2, clock.run_ts).join(affected, "customer_id", "left_semi")
+    stg_o2 = store.publish("stg_orders", stage_orders(rows, stg_c2, clock.run_ts).join(affected, "customer_id", "left_semi"))
     items2 = stage_order_items(lines_all.join(stg_o2.select("order_id"), "order_id", "left_semi"), clock.run_ts)
     fresh = order_fact(stg_o2, items2, dim_customers_from(stg_c2, clock.run_ts), dim_p, clock.run_ts,
                        clock.run_ts_text)
