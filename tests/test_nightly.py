@@ -110,3 +110,23 @@ def test_a_part_without_rows_and_a_row_that_moves(spark):
     assert Lake(spark, lake.root).read("t") is None
     lake.commit()
     assert spark_rows(Lake(spark, lake.root).read("t"))[1] == []
+
+
+def test_few_changes_stand_beside_a_table_until_they_are_many(spark):
+    lake = Lake(spark, fresh_folder(spark, "test"), parts=4)
+    table, rows = Keyed("t", ("id",), "owner"), "id long, owner long, value string"
+    lake.replace(table, spark.createDataFrame([(i, i, "a") for i in range(50)], rows))
+    folders = dict(lake.tables["t"]["parts"])
+
+    def put(ids, value):
+        return lake.replace(table, spark.createDataFrame([(i, i, value) for i in ids], rows), spark.createDataFrame([(i,) for i in (*ids, 49)], "owner long"))
+
+    assert (put([1, 2], "b").updated, put([2, 60], "c").inserted) == (2, 1)
+    assert lake.tables["t"]["parts"] == folders
+    expected = {i: "a" for i in range(49)} | {1: "b", 2: "c", 60: "c"}
+    assert sorted(map(tuple, lake.read("t").collect())) == [(i, i, v) for i, v in sorted(expected.items())]
+    assert put(range(20), "d").updated == 20 and lake.tables["t"]["parts"] != folders
+    expected |= {i: "d" for i in range(20)}
+    assert sorted(map(tuple, lake.read("t").collect())) == [(i, i, v) for i, v in sorted(expected.items())]
+    whole = lake.replace(table, lake.read("t").withColumn("value", F.when(F.col("id") != 60, F.col("value"))))
+    assert (whole.row_count, whole.inserted, whole.updated, whole.removed) == (50, 0, 1, 0)

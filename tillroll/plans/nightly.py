@@ -23,6 +23,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans.bronze import CUSTOMER_COLUMNS, ORDER_COLUMNS, ORDER_VERSION_ORDER, merge_customers, with_merge_column
 from tillroll.plans.marts import dim_customers_from, dim_products_from, order_fact, order_item_fact
@@ -90,9 +91,11 @@ def either(*frames: DataFrame) -> DataFrame:
 
 def _fold(lake: Lake, table: Keyed, batch: DataFrame, order: tuple[str, ...], **settings) -> Change:
     """Add arrived rows to a table that keeps the latest one per key, together with the stored rows of their keys."""
-    scope = batch.select(table.split_by).distinct()
     stored = lake.read(table.name)
-    rows = batch if stored is None else stored.join(scope, table.split_by, "left_semi").unionByName(batch)
+    if stored is None:
+        return lake.replace(table, latest_per_key(batch, list(table.keys), list(order), **settings))
+    scope = lake.keep_keys(batch.select(table.split_by).distinct(), "scope")
+    rows = stored.join(scope, table.split_by, "left_semi").unionByName(batch)
     return lake.replace(table, latest_per_key(rows, list(table.keys), list(order), **settings), scope)
 
 
@@ -108,7 +111,7 @@ def merge_changes(lake: Lake, landing: DataFrame, run_ts: datetime, snapshot: Da
     if stored is None:
         target, scope = with_deletions(snapshot), None
     else:
-        scope = landing.select("customer_id").distinct()
+        scope = lake.keep_keys(landing.select("customer_id").distinct(), "scope")
         target = stored.join(scope, "customer_id", "left_semi")
     merged = merge_customers(target, landing, run_ts, fields=(*CUSTOMER_FIELDS, "_deleted"))
     return lake.replace(CUSTOMERS, merged.select(*CUSTOMER_COLUMNS, "_merged_at", "_deleted"), scope)
@@ -138,7 +141,7 @@ def update_models(lake: Lake, bronze: dict[str, Change], run_ts: datetime, every
         return df if scope is None else df.join(scope, scope.columns[0], "left_semi")
 
     def scope(*frames: DataFrame) -> DataFrame | None:
-        return None if everything else lake.keep(either(*frames), "scope")
+        return None if everything else lake.keep_keys(either(*frames), "scope")
 
     done: dict[str, Change] = {}
 
@@ -147,18 +150,19 @@ def update_models(lake: Lake, bronze: dict[str, Change], run_ts: datetime, every
         return done[table.name].rows
 
     people = scope(keys(bronze[CUSTOMERS.name].rows, "customer_id"))
-    people_changed = replace(STG_CUSTOMERS, stage_customers(only(lake.read(CUSTOMERS.name).where("not _deleted"), people), run_ts), people)
+    people_changed = replace(STG_CUSTOMERS, stage_customers(only(lake.read(CUSTOMERS.name).where("not _deleted"), people), run_ts, current=True), people)
     customers, bronze_orders = lake.read(STG_CUSTOMERS.name), lake.read(ORDERS.name)
     moved = keys(people_changed.where("kind != 'updated'"), "customer_id")
     orders = scope(keys(bronze[ORDERS.name].rows, "order_id"),
                    bronze_orders.select("order_id", "customer_id").join(moved, "customer_id", "left_semi").select("order_id"))
-    orders_changed = replace(STG_ORDERS, stage_orders(only(bronze_orders, orders), customers, run_ts), orders)
+    orders_changed = replace(STG_ORDERS, stage_orders(only(bronze_orders, orders), customers, run_ts, current=True), orders)
     line_orders = scope(keys(bronze[LINES.name].rows, "order_id"))
-    lines_changed = replace(STG_LINES, stage_order_items(only(lake.read(LINES.name), line_orders), run_ts), line_orders)
+    lines_changed = replace(STG_LINES, stage_order_items(only(lake.read(LINES.name), line_orders), run_ts, current=True), line_orders)
     goods = scope(keys(bronze[PRODUCTS.name].rows, "product_id"))
     goods_changed = replace(STG_PRODUCTS, stage_products(only(lake.read(PRODUCTS.name), goods), run_ts), goods)
 
     staged, lines, products = lake.read(STG_ORDERS.name), lake.read(STG_LINES.name), dim_products_from(lake.read(STG_PRODUCTS.name))
+    products = broadcast_if_bounded(products, done[STG_PRODUCTS.name].row_count)
     renamed = ~F.equal_null(*[F.struct(*[F.col(f"{side}.{c}") for c in PRODUCT_NAMES]) for side in ("old", "new")])
     relined = either(keys(lines_changed, "order_id"), lines.select("order_id", "product_id")
                      .join(keys(goods_changed.where(renamed), "product_id"), "product_id", "left_semi").select("order_id"))
