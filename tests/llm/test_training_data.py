@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 
 import numpy as np
@@ -129,6 +130,27 @@ def test_toxicity_is_learnt_from_very_long_texts(spark):
     assert scores[0] < 0.5 < scores[1]
 
 
+def test_fitting_toxicity_leaves_little_memory_behind(spark, monkeypatch):
+    docs = _docs(spark, [_text(i) for i in range(9)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(9)], "doc_id long, toxic int")
+    last, fit = [], toxicity.fit
+
+    def fit_with_garbage(*sample):
+        garbage = [bytes(2000) for _ in range(100_000)]
+        last.append(bytes(2000))  # Lies behind the garbage, so the C library doesn't release that by itself.
+        del garbage
+        return fit(*sample)
+
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    before = resident()
+    monkeypatch.setattr(toxicity, "fit", fit_with_garbage)
+    toxicity.fit_on(docs, labels)
+    assert resident() - before < 60
+
+
 def test_toxicity_of_odd_rows_and_without_labels(spark):
     docs = _docs(spark, ODD)
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")

@@ -13,7 +13,9 @@ known stem with another ending lies between.
 
 from __future__ import annotations
 
+import ctypes
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -243,12 +245,27 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.assign(text=[b" ".join(sorted(set(folded_words(t)))).decode() for t in batch["text"]])
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system; the C library may otherwise keep it while the process lives."""
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def fit_on(documents: DataFrame, labels: DataFrame) -> Model:
     """Fit on a sample of the labelled documents, up to FIT_DOCS of each class.
 
     Rows without text or label and held-out documents are not learnt from.
-    The sample is drawn by a hash, so reruns agree. Of each text, however long,
-    only the distinct words are gathered.
+    The sample's memory is released at once, as later steps of a session need it.
+    """
+    model = fit(*_sample(documents, labels))
+    _release_memory()
+    return model
+
+
+def _sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
+    """Texts and labels to fit on, drawn by a hash, so that reruns agree.
+
+    Of each text, however long, only the distinct words are gathered.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id"))).select(
         F.col("doc_id").alias("_id"), F.col("toxic").alias("_toxic"), F.xxhash64("doc_id").alias("_draw"))
@@ -260,7 +277,7 @@ def fit_on(documents: DataFrame, labels: DataFrame) -> Model:
             .where(F.col("text").isNotNull()).select("_draw", F.col("_toxic").cast("int").alias("_toxic"), "text")
             .mapInPandas(_distinct_words, "_draw long, _toxic int, text string").collect())
     rows.sort(key=lambda r: (r["_draw"], r["text"]))
-    return fit([r["text"] for r in rows], [r["_toxic"] for r in rows])
+    return [r["text"] for r in rows], [r["_toxic"] for r in rows]
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
