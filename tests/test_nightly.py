@@ -68,6 +68,24 @@ def test_nights_propagate_changes_survive_failures_and_equal_a_rebuild(spark, mo
         assert all(c[1:] == (0, 0, 0) for c in again.values()), again
 
 
+def test_a_change_that_the_fact_does_not_show_leaves_its_rows_alone(spark, monkeypatch):
+    prepare(spark)
+    root = fresh_folder(spark, "test")
+    first = _arrivals(spark, orders=[(1, 1, "2026-12-01", 10.0, "PENDING", NIGHT1), (2, 2, "2026-12-01", 10.0, "PENDING", NIGHT1)],
+                      snapshot=_people(spark, [(1, "a", utc("2026-01-01")), (2, "b", utc("2026-01-01"))], bronze=True))
+    nightly.run_night(spark, root, first, NIGHT1)
+    rebuilt, build = [], nightly.order_fact
+
+    def recorded(orders, *rest):
+        rebuilt.extend(r["customer_id"] for r in orders.collect())
+        return build(orders, *rest)
+
+    monkeypatch.setattr(nightly, "order_fact", recorded)
+    # The first customer has only a newer change time, the second a new name.
+    done = nightly.run_night(spark, root, _arrivals(spark, people=[(1, "a", utc("2026-06-01")), (2, "c", utc("2026-06-01"))]), NIGHT2)
+    assert done["stg_customers"].updated == 2 and done["fct_orders"].updated == 1 and rebuilt == [2]
+
+
 def test_a_deletion_reaches_gold_and_an_older_version_does_not_undo_it(spark):
     prepare(spark)
     root = fresh_folder(spark, "test")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.plans.nightly import CUSTOMERS, ORDERS, merge_changes
 from tillroll.plans.staging import stage_customers, stage_orders
 from tillroll.session import fresh_folder, prepare, run_clock
@@ -56,8 +57,8 @@ def deleted_customers(lake: Lake, change: Change, run_ts: datetime) -> DataFrame
     gone = change.rows.where("new._deleted and not coalesce(old._deleted, false)").select(
         "new.customer_id", F.col("new._updated_at").alias("deleted_at"), F.col("old").isNotNull().alias("was_in_bronze"))
     gone = lake.keep(gone, "deleted")
-    ids = gone.select("customer_id")
+    ids = broadcast_if_bounded(gone.select("customer_id"), gone.count())
     people = stage_customers(lake.read(CUSTOMERS.name).join(ids, "customer_id", "left_semi"), run_ts)
-    orders = stage_orders(lake.read(ORDERS.name).join(ids, "customer_id", "left_semi"), people, run_ts)
+    orders = stage_orders(lake.read(ORDERS.name).join(ids, "customer_id", "left_semi"), people, run_ts, current=True)
     removed = orders.groupBy("customer_id").agg(F.count("*").alias("orders_removed"))
     return gone.join(removed, "customer_id", "left").na.fill(0, ["orders_removed"])

@@ -20,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_bounded
@@ -47,6 +47,8 @@ LINE_FACT = Keyed("fct_order_items", ("order_id", "item_sequence"), "order_id",
 
 REPORTED = (CUSTOMERS, ORDERS, STG_CUSTOMERS, STG_ORDERS, STG_LINES, FACT, LINE_FACT)
 PRODUCT_NAMES = ("product_name", "category", "subcategory")
+BUYER_FIELDS = ("first_name", "last_name", "email", "country")
+"""What the order fact shows of a customer; other changes leave it as it is."""
 
 
 @dataclass(frozen=True)
@@ -143,6 +145,13 @@ def update_models(lake: Lake, bronze: dict[str, Change], run_ts: datetime, every
     def scope(*frames: DataFrame) -> DataFrame | None:
         return None if everything else lake.keep_keys(either(*frames), "scope")
 
+    def with_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Keys of the rows that changed keys select; the rows, unlike the keys, are then not shuffled."""
+        return df.join(wanted if everything else lake.keep_keys(wanted, "scope"), wanted.columns[0], "left_semi")
+
+    def differs(columns: tuple[str, ...]) -> Column:
+        return ~F.equal_null(*[F.struct(*[F.col(f"{side}.{c}") for c in columns]) for side in ("old", "new")])
+
     done: dict[str, Change] = {}
 
     def replace(table: Keyed, fresh: DataFrame, within: DataFrame | None) -> DataFrame:
@@ -152,10 +161,11 @@ def update_models(lake: Lake, bronze: dict[str, Change], run_ts: datetime, every
     people = scope(keys(bronze[CUSTOMERS.name].rows, "customer_id"))
     people_changed = replace(STG_CUSTOMERS, stage_customers(only(lake.read(CUSTOMERS.name).where("not _deleted"), people), run_ts, current=True), people)
     customers, bronze_orders = lake.read(STG_CUSTOMERS.name), lake.read(ORDERS.name)
+    staged_ids = broadcast_if_bounded(customers.select("customer_id"), done[STG_CUSTOMERS.name].row_count)
     moved = keys(people_changed.where("kind != 'updated'"), "customer_id")
     orders = scope(keys(bronze[ORDERS.name].rows, "order_id"),
-                   bronze_orders.select("order_id", "customer_id").join(moved, "customer_id", "left_semi").select("order_id"))
-    orders_changed = replace(STG_ORDERS, stage_orders(only(bronze_orders, orders), customers, run_ts, current=True), orders)
+                   with_keys(bronze_orders.select("order_id", "customer_id"), moved).select("order_id"))
+    orders_changed = replace(STG_ORDERS, stage_orders(only(bronze_orders, orders), staged_ids, run_ts, current=True), orders)
     line_orders = scope(keys(bronze[LINES.name].rows, "order_id"))
     lines_changed = replace(STG_LINES, stage_order_items(only(lake.read(LINES.name), line_orders), run_ts, current=True), line_orders)
     goods = scope(keys(bronze[PRODUCTS.name].rows, "product_id"))
@@ -163,13 +173,12 @@ def update_models(lake: Lake, bronze: dict[str, Change], run_ts: datetime, every
 
     staged, lines, products = lake.read(STG_ORDERS.name), lake.read(STG_LINES.name), dim_products_from(lake.read(STG_PRODUCTS.name))
     products = broadcast_if_bounded(products, done[STG_PRODUCTS.name].row_count)
-    renamed = ~F.equal_null(*[F.struct(*[F.col(f"{side}.{c}") for c in PRODUCT_NAMES]) for side in ("old", "new")])
-    relined = either(keys(lines_changed, "order_id"), lines.select("order_id", "product_id")
-                     .join(keys(goods_changed.where(renamed), "product_id"), "product_id", "left_semi").select("order_id"))
+    relined = either(keys(lines_changed, "order_id"), with_keys(
+        lines.select("order_id", "product_id"), keys(goods_changed.where(differs(PRODUCT_NAMES)), "product_id")).select("order_id"))
     orders = scope(keys(orders_changed, "order_id"), relined)
     replace(LINE_FACT, order_item_fact(only(lines, orders), only(staged, orders), products, run_ts), orders)
-    buyers = scope(keys(orders_changed, "customer_id"), keys(people_changed, "customer_id"),
-                   staged.select("order_id", "customer_id").join(relined, "order_id", "left_semi").select("customer_id"))
+    buyers = scope(keys(orders_changed, "customer_id"), keys(people_changed.where(differs(BUYER_FIELDS)), "customer_id"),
+                   with_keys(staged.select("order_id", "customer_id"), relined).select("customer_id"))
     placed = only(staged, buyers)
     placed_lines = lines if everything else lines.join(placed.select("order_id"), "order_id", "left_semi")
     replace(FACT, order_fact(placed, placed_lines, dim_customers_from(customers, run_ts), products, run_ts,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.joins import broadcast_if_bounded
+from tillroll.sources.store import COMPRESSION
 
 _RECORD = "version long, mark long, tables string"
 _PART = "hash_part"
@@ -126,7 +127,7 @@ class Lake:
     def keep(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write rows that a run reads again to a folder of their own."""
         path = f"{self.root}/_runs/{purpose}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keep_keys(self, keys: DataFrame, purpose: str) -> DataFrame:
@@ -205,8 +206,8 @@ class Lake:
             gone = self.spark.read.parquet(beside["gone"]).unionByName(gone)
         name = uuid.uuid4().hex[:8]
         paths = {kind: f"{self.root}/{table.name}/{self.version + 1:06d}-{name}-{kind}" for kind in ("gone", "added")}
-        gone.write.parquet(paths["gone"])
-        added.write.parquet(paths["added"])
+        gone.write.parquet(paths["gone"], compression=COMPRESSION)
+        added.write.parquet(paths["added"], compression=COMPRESSION)
         parts = dict(beside["parts"] if beside else []) | {p: name for p in touched}
         state["beside"] = paths | {"rows": count + (beside["rows"] if beside else 0), "parts": sorted(parts.items())}
 
@@ -233,7 +234,7 @@ class Lake:
             rows = kept.select(*fresh.columns).unionByName(rows)
         path = f"{self.root}/{table.name}/{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         # Each task writes its rows of every part: gathering the parts first would shuffle the whole table once more.
-        rows.withColumn(_PART, self._part(table.split_by)).write.partitionBy(_PART).parquet(path)
+        rows.withColumn(_PART, self._part(table.split_by)).write.partitionBy(_PART).parquet(path, compression=COMPRESSION)
         files = self.spark.read.schema(rows.schema).parquet(path).inputFiles()
         filled = {int(f.split(f"/{_PART}=")[1].split("/")[0]) for f in files if f"/{_PART}=" in f}
         parts = {p: f for p, f in self.tables[table.name]["parts"].items() if int(p) not in touched}

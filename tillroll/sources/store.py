@@ -36,6 +36,9 @@ _MARK_SCHEMA = T.StructType([
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+COMPRESSION = "zstd"
+"""Codec of stored tables: each layer is written in full, and its files are smaller than with Spark's default."""
+
 
 class TableStore:
     """Tables named ``<root>/<name>``, each a series of committed versions."""
@@ -115,7 +118,7 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(path, compression=COMPRESSION)
         schema = df.schema
         if partition_by:
             # Partition columns come back last when read from folders.
