@@ -15,6 +15,7 @@ from tillroll.operators.latest import latest_per_key, winner_struct
 from tillroll.operators.merge import at_or_after_mark, upsert_newer
 from tillroll.operators.running import next_version_time, sequence_and_running_sum
 from tillroll.plans.marts import order_fact, per_order_products
+from tillroll.plans.publish import worth_listing
 from tillroll.plans.quality import orphaned_customer_count, stale_tables
 from tillroll.plans.staging import stage_customers
 from tillroll.plans.summary import segment
@@ -209,3 +210,10 @@ def test_lines_are_shuffled_once_to_list_the_products_of_an_order(spark):
     out = per_order_products(items, goods)
     assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert {tuple(map(str, r)) for r in out.collect()} == {("1", "1", "['Mug', 'Mug']", "['c', 'c']"), ("2", "0", "[]", "[]")}
+
+
+def test_rules_that_compare_rows_are_listed_only_with_failures(spark):
+    rules = [Rule("t", "a", "unique"), Rule("t", "b", "unique"), Rule("t", "a", "relationships", ("p", "a")), Rule("t", "a", "not_null")]
+    report = spark.createDataFrame([("t", "a", "unique", 0), ("t", "b", "unique", 2), ("t", "a", "relationships", 0), ("t", "a", "not_null", 0)],
+                                   "table_name string, column_name string, check_name string, failures long")
+    assert worth_listing(rules, report) == [rules[1], rules[3]]

@@ -79,9 +79,13 @@ def per_order_products(stg_items: DataFrame, dim_products: DataFrame) -> DataFra
 def order_fact(stg_orders: DataFrame, stg_items: DataFrame, dim_customers: DataFrame,
                dim_products: DataFrame, run_ts: datetime, run_ts_text: str) -> DataFrame:
     """One row per staged order, with customer, calendar, money, products, ratios and running figures."""
+    return order_fact_from(stg_orders, per_order_products(stg_items, dim_products), dim_customers, run_ts, run_ts_text)
+
+
+def order_fact_from(stg_orders: DataFrame, products: DataFrame, dim_customers: DataFrame, run_ts: datetime, run_ts_text: str) -> DataFrame:
+    """The order fact where ``products`` gives the products of each order already."""
     cust = dim_customers.select("customer_id", "first_name", "last_name", "email",
                                 F.col("country").alias("customer_country"))
-    products = per_order_products(stg_items, dim_products)
     # Numbered before names and products are joined, so that these aren't shuffled by customer and day.
     numbered = sequence_and_running_sum(stg_orders.drop("processed_at"), "customer_id", "order_date", ["order_id"], "order_amount",
                                         "customer_order_sequence", "customer_cumulative_spend", "decimal(20,2)")

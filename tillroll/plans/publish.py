@@ -13,10 +13,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.checks import Rule
+from tillroll.operators.checks import RELATIONSHIPS, UNIQUE, Rule
 from tillroll.operators.joins import broadcast_if_bounded
 from tillroll.operators.merge import prefer_batch
-from tillroll.plans.marts import Gold, dim_customers_from, dim_products_from, order_fact
+from tillroll.plans.marts import Gold, dim_customers_from, dim_products_from, order_fact, order_fact_from, per_order_products
 from tillroll.plans.staging import stage_orders
 from tillroll.plans.quality import GOLD_TABLES, full_suite, graded, keep_failures, silver_gold_rules, suite_tables
 from tillroll.session import fresh_folder
@@ -86,6 +86,15 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.read("fct_orders")
 
 
+def worth_listing(rules: list[Rule], report: DataFrame) -> list[Rule]:
+    """The rules whose failing rows are to be sought after ``report`` counted them.
+
+    Rules that compare rows shuffle the table, so those without failures are left out; the others share one pass.
+    """
+    failed = {tuple(r) for r in report.where("failures > 0").select("table_name", "column_name", "check_name").collect()}
+    return [r for r in rules if r.check not in (UNIQUE, RELATIONSHIPS) or (r.table, r.column, r.check) in failed]
+
+
 class FactPublisher:
     """Runs of the order fact, of which readers see the last one that passed its rules.
 
@@ -99,20 +108,24 @@ class FactPublisher:
         run_ts = g.clock.run_ts
         people = self.staging.publish("stg_customers", g.staged.stg_customers)
         self.orders = self.staging.publish("stg_orders", stage_orders(g.staged.src.order_landing, people, run_ts))
-        self.lines = self.staging.publish("stg_order_items", g.staged.stg_order_items)
+        self.products = self.staging.publish("order_products", per_order_products(g.staged.stg_order_items, g.dim_products))
         self.customers = self.staging.publish("dim_customers", dim_customers_from(people, run_ts))
         self.rules = [r for r in silver_gold_rules(g.clock.as_of) if r.table == "fct_orders"]
 
     def publish(self, run: int, orders: DataFrame) -> DataFrame:
         """Build the fact of a run from staged orders and publish it; ``QualityGateError`` if its rules block it."""
         clock = self.g.clock
-        fact = order_fact(orders, self.lines, self.customers, self.g.dim_products, clock.run_ts, clock.run_ts_text)
+        fact = order_fact_from(orders, self.products, self.customers, clock.run_ts, clock.run_ts_text)
         tables = {"fct_orders": fact.withColumn("run", F.lit(run)), "dim_customers": self.customers}
         try:
-            return stage_and_gate(self.staging, self.gold, tables, self.rules, publish=("fct_orders",))
-        finally:
-            tables["fct_orders"] = self.staging.read("fct_orders")
-            keep_failures(TableStore(self.spark, f"{self.root}/failures/{run}"), tables, self.rules)
+            report, stopped = stage_and_gate(self.staging, self.gold, tables, self.rules, publish=("fct_orders",)), None
+        except QualityGateError as error:
+            report, stopped = error.report, error
+        tables["fct_orders"] = self.staging.read("fct_orders")
+        keep_failures(TableStore(self.spark, f"{self.root}/failures/{run}"), tables, worth_listing(self.rules, report))
+        if stopped:
+            raise stopped
+        return report
 
     def attempt(self, run: int, orders: DataFrame) -> DataFrame:
         """Publish a run if its rules allow; returns their grades, and the run and rows that readers see afterwards."""
